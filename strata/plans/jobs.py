@@ -12,8 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import reports
-from .shop import SILVER_COLUMNS, LINEAGE, ShopRun
+from ..contracts import change_path
+from ..functions.text import parse_timestamp
+from ..operators.dedupe import first_rows
+from ..operators.normalize import normalize
+from ..sources import readers
+from ..sources.layers import Lakehouse
+from ..sources.readers import read_contract_source
+from . import gold, incremental, layout, profiling, reports
+from .shop import LINEAGE, SILVER_COLUMNS, ShopRun
 
 DATASETS = ["customers", "products", "orders", "order_items", "payments"]
 
@@ -236,6 +243,242 @@ def referential_integrity_summary(spark: SparkSession, source_dir: str) -> DataF
     return reports.referential_integrity_summary(s)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "reduce", "reports", "SILVER_COLUMNS", "LINEAGE",
-    "ShopRun", "DATASETS", "annotations")]
+
+# ---- incremental loads ---------------------------------------------------------
+
+BRONZE_COLUMNS = {d: SILVER_COLUMNS[d] + LINEAGE for d in ("customers", "orders")}
+
+
+def _apply_all_batches(run: ShopRun, dataset: str) -> list:
+    """Load the extract, then every change batch in order, onto bronze."""
+    run.bronze([dataset])
+    changes = incremental.read_changes(run.spark, change_path(run.source_dir, dataset))
+    return incremental.apply_change_batches(run.spark, run.lake, run.registry.get(dataset),
+                                            changes, run.run_id, run.run_time)
+
+
+def bronze_upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze customers after the twelve weekly change batches, applied in order."""
+    run = ShopRun(spark, source_dir, "upsert-customers")
+    _apply_all_batches(run, "customers")
+    return run.lake.bronze(run.spark, "customers").select(*BRONZE_COLUMNS["customers"])
+
+
+def bronze_upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze orders after the twelve weekly change batches, applied in order."""
+    run = ShopRun(spark, source_dir, "upsert-orders")
+    _apply_all_batches(run, "orders")
+    return run.lake.bronze(run.spark, "orders").select(*BRONZE_COLUMNS["orders"])
+
+
+def incremental_resume_after_stop(spark: SparkSession, source_dir: str,
+                                  committed: int = 5) -> DataFrame:
+    """Customer batches stop after ``committed`` batches, with the next batch
+    written but not committed; a restart with a new view of the workspace
+    finds the committed batches in the load log and applies only the rest."""
+    first = ShopRun(spark, source_dir, "resume")
+    first.bronze(["customers"])
+    contract = first.registry.get("customers")
+    changes = incremental.read_changes(first.spark, change_path(source_dir, "customers"))
+    numbers = incremental.batch_numbers(changes)
+    incremental.apply_change_batches(first.spark, first.lake, contract, changes,
+                                     first.run_id, first.run_time, numbers[:committed])
+    if committed < len(numbers):
+        incremental.stage_uncommitted_batch(first.spark, first.lake, contract, changes,
+                                            numbers[committed], first.run_id, first.run_time)
+    restarted = ShopRun(spark, source_dir, lake=Lakehouse(first.lake.root))
+    incremental.apply_change_batches(restarted.spark, restarted.lake, contract, changes,
+                                     restarted.run_id, restarted.run_time)
+    return restarted.lake.bronze(restarted.spark, "customers") \
+        .select(*BRONZE_COLUMNS["customers"])
+
+
+def watermark_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-water marks after the three incremental extracts and all batches."""
+    run = ShopRun(spark, source_dir, "marks")
+    run.bronze(["customers", "products", "orders"])
+    for dataset in ("customers", "orders"):
+        changes = incremental.read_changes(run.spark, change_path(source_dir, dataset))
+        incremental.apply_change_batches(run.spark, run.lake, run.registry.get(dataset),
+                                         changes, run.run_id, run.run_time)
+    return incremental.watermark_state(run.spark, run.lake)
+
+
+def read_past_mark(spark: SparkSession, source_dir: str, through_batch: int = 6) -> DataFrame:
+    """Order change rows newer than the mark of batches 1..through_batch."""
+    run = ShopRun(spark, source_dir, "past-mark")
+    changes = run.spark.read.parquet(change_path(source_dir, "orders"))
+    mark = changes.where(F.col("batch_id") <= through_batch) \
+        .agg(F.max(parse_timestamp("updated_at"))).first()[0]
+    return incremental.rows_past_mark(changes, mark)
+
+
+def silver_customers_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers refined from bronze after all twelve change batches."""
+    run = ShopRun(spark, source_dir, "silver-after")
+    _apply_all_batches(run, "customers")
+    run.silver(["customers"])
+    return run.silver_table("customers", lineage=True)
+
+
+def revenue_by_month_after_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue once the order change batches are merged and refined."""
+    run = ShopRun(spark, source_dir, "revenue-after")
+    _apply_all_batches(run, "orders")
+    run.silver(["customers", "orders"])
+    customers = run.silver_table("customers")
+    orders = run.silver_table("orders")
+    facts = gold.fact_orders(orders, gold.dim_customer(customers))
+    return reports.revenue_by_month(facts, gold.dim_date(orders))
+
+
+def _history_rows(run: ShopRun, dataset: str) -> DataFrame:
+    extract = run.source(dataset)
+    changes = incremental.read_changes(run.spark, change_path(run.source_dir, dataset))
+    return incremental.with_batch_zero(extract, changes)
+
+
+def late_update_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change rows older than a version of their key already known."""
+    run = ShopRun(spark, source_dir, "late")
+    return incremental.late_rows(_history_rows(run, "customers"), "customer_id",
+                                 "customers").unionByName(
+        incremental.late_rows(_history_rows(run, "orders"), "order_id", "orders"))
+
+
+def latest_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's newest record over the extract and all batches."""
+    run = ShopRun(spark, source_dir, "latest")
+    return incremental.latest_state(_history_rows(run, "customers"),
+                                    run.registry.get("customers"), "customer_id",
+                                    SILVER_COLUMNS["customers"])
+
+
+def scd2_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 customer versions with validity intervals."""
+    run = ShopRun(spark, source_dir, "scd2")
+    valid = incremental.valid_per_load(_history_rows(run, "customers"),
+                                       run.registry.get("customers"))
+    return incremental.scd2_history(valid, "customer_id", SCD2_TRACKED)
+
+
+SCD2_TRACKED = ["first_name", "last_name", "email", "city", "state", "country"]
+
+
+def customer_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "change-counts")
+    changes = run.spark.read.parquet(change_path(source_dir, "customers"))
+    return incremental.change_counts(changes, "customer_id")
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "status-history")
+    return incremental.status_history(_history_rows(run, "orders"))
+
+
+def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "fulfilment")
+    return incremental.fulfilment_times(run.source("orders"), _history_rows(run, "orders"))
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "price-history")
+    return incremental.price_history(run.source("products"), run.registry.get("products"))
+
+
+# ---- profiles ---------------------------------------------------------------------
+
+RAW_TABLES = {"shop_customers": "customers", "shop_products": "products",
+              "shop_orders": "orders", "shop_order_items": "order_items",
+              "shop_payments": "payments"}
+
+
+def _raw_tables(run: ShopRun, with_changes: bool) -> dict[str, DataFrame]:
+    tables = {name: run.source(d) for name, d in RAW_TABLES.items()}
+    if with_changes:
+        tables["customer_updates"] = run.spark.read.parquet(
+            change_path(run.source_dir, "customers"))
+        tables["order_updates"] = run.spark.read.parquet(change_path(run.source_dir, "orders"))
+    return tables
+
+
+def null_rate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "null-rates")
+    return reduce(DataFrame.unionByName, [profiling.null_rate_profile(n, df)
+                                          for n, df in _raw_tables(run, True).items()])
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "column-profile")
+    return reduce(DataFrame.unionByName, [profiling.approx_column_profile(n, df)
+                                          for n, df in _raw_tables(run, False).items()])
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "duplicate-keys")
+    parts = [profiling.duplicate_keys(d, run.source(d), run.registry.get(d).primary_key[0])
+             for d in DATASETS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def freshness_report(spark: SparkSession, source_dir: str,
+                     as_of: str = "2026-04-01 00:00:00") -> DataFrame:
+    run = ShopRun(spark, source_dir, "freshness")
+    t = _raw_tables(run, True)
+    parts = [
+        profiling.freshness("customers", [profiling.change_times(t["shop_customers"],
+                                                                 "updated_at"),
+                                          profiling.change_times(t["customer_updates"],
+                                                                 "updated_at")], as_of),
+        profiling.freshness("products", [profiling.change_times(t["shop_products"],
+                                                                "updated_at")], as_of),
+        profiling.freshness("orders", [profiling.change_times(t["shop_orders"], "updated_at"),
+                                       profiling.change_times(t["order_updates"],
+                                                              "updated_at")], as_of),
+        profiling.freshness("payments", [profiling.change_times(t["shop_payments"],
+                                                                "payment_timestamp")], as_of),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, s = _silver(spark, source_dir, "approx-distinct", ["orders"])
+    return profiling.approx_distinct_by_month(s["orders"])
+
+
+def approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, s = _silver(spark, source_dir, "quantiles", ["orders"])
+    return profiling.approx_quantiles(s["orders"])
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = ShopRun(spark, source_dir, "frequent-products")
+    return profiling.frequent_products(run.source("order_items"))
+
+
+def dedupe_on_columns(spark: SparkSession, source_dir: str,
+                      columns: tuple[str, ...] = ("customer_id", "email")) -> DataFrame:
+    """Normalised customers, first row (source order) of each combination of
+    the declared columns."""
+    run = ShopRun(spark, source_dir, "dedupe")
+    contract = run.registry.get("customers")
+    rows = normalize(read_contract_source(run.spark, contract), contract)
+    return first_rows(rows, columns).select(*SILVER_COLUMNS["customers"])
+
+
+def partitioned_silver_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders written partitioned by order date; rows per partition, read
+    back from the written table."""
+    run, s = _silver(spark, source_dir, "partitioned", ["orders"])
+    path = run.lake.path("partitioned", "orders")
+    layout.write_by_date(s["orders"], "order_timestamp", "order_date", path)
+    return layout.rows_per_partition(run.spark, path, "order_date")
+
+
+def source_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns, row count and the first twenty rows of the order extract."""
+    run = ShopRun(spark, source_dir, "preview")
+    c = run.registry.get("orders")
+    return readers.source_preview(run.spark, c.source_path, c.source_format)
+
+

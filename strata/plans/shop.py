@@ -41,7 +41,7 @@ class ShopRun:
         self.caller = spark
         self.spark = job_session(spark)
         self.source_dir = source_dir.rstrip("/")
-        self.lake = lake or Lakehouse(new_workspace(spark, label))
+        self.lake = lake or Lakehouse(new_workspace(spark, label), fresh=True)
         self.registry = registry or shop_registry(self.source_dir)
         self.run_id = run_id or stages.new_run_id()
         self.run_time = run_time or stages.utc_now()

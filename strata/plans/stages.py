@@ -67,20 +67,23 @@ def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
     stats_cols = [F.count(F.lit(1)).alias("n")]
     if mark_col and mark_col in frame.columns:
         stats_cols.append(F.max(parse_timestamp(mark_col)).alias("mark"))
-    stats = frame.agg(*stats_cols).first()
-    rows_read = int(stats["n"])
-    mark = stats["mark"] if "mark" in stats.asDict() else None
 
     batch = add_lineage(frame, run_id, run_time)
+    path = lake.new_bronze_version(contract.name, load_id)
+    obs = Observation(f"bronze_{contract.name}_{load_id}_{uuid.uuid4().hex[:6]}")
     if contract.incremental and lake.has_bronze(spark, contract.name):
+        # The batch feeds two branches of the upsert, so it is measured apart.
+        stats = frame.agg(*stats_cols).first().asDict()
         result = upsert_by_key(lake.bronze(spark, contract.name), batch,
                                contract.primary_key)
+        result.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        rows_read, rows_written = int(stats["n"]), int(obs.get["rows"])
     else:
-        result = batch
-    obs = Observation(f"bronze_{contract.name}_{load_id}_{uuid.uuid4().hex[:6]}")
-    path = lake.new_bronze_version(contract.name, load_id)
-    result.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    rows_written = int(obs.get["rows"])
+        # A plain load writes the batch as is: one pass counts and marks it.
+        batch.observe(obs, *stats_cols).write.parquet(path)
+        stats = obs.get
+        rows_read = rows_written = int(stats["n"])
+    mark = stats.get("mark")
     lake.commit_bronze(spark, contract.name, load_id, path, rows_written, mark, run_id)
     return LoadResult(contract.name, load_id, rows_read, rows_written, mark, path)
 
@@ -145,11 +148,13 @@ def refine(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, run_
     observed = labelled.observe(obs, *metric_columns()).drop(TAGS_COL)
     path = lake.validated_path(contract.name)
     observed.write.mode("overwrite").partitionBy(OUTCOME_COL).parquet(path)
-    schema_rows = [(observed.schema.json(),)]
-    spark.createDataFrame(schema_rows, "schema string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/_schema")
-    metrics = obs.get
-    return {k: int(metrics.get(k) or 0) for k in METRIC_NAMES}
+    lake.remember_validated_schema(contract.name, observed.schema)
+    metrics = {k: int(obs.get.get(k) or 0) for k in METRIC_NAMES}
+    if metrics["input_rows"] == 0:
+        # No data files were written; keep the schema so the empty table reads.
+        spark.createDataFrame([(observed.schema.json(),)], "schema string").coalesce(1) \
+            .write.mode("overwrite").text(f"{path}/_schema")
+    return metrics
 
 
 def run_silver(spark: SparkSession, lake: Lakehouse, registry: Registry, run_id: str,

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +52,24 @@ class LayerMissing(RuntimeError):
     """A stage's input table has not been written yet."""
 
 
-@dataclass(frozen=True)
 class Lakehouse:
-    """Table locations under one root folder (any Hadoop URI)."""
+    """Table locations under one root folder (any Hadoop URI).
 
-    root: str
+    Commits and schemas written through this object are remembered, so the
+    usual flow does not re-read the load log; a new object (for example after
+    a restart) reads it from storage.
+    """
+
+    def __init__(self, root: str, fresh: bool = False) -> None:
+        self.root = root
+        # A fresh lakehouse was created empty by this process: nothing is
+        # committed that this object has not seen.
+        self.fresh = fresh
+        self._current: dict[str, str] = {}
+        self._schemas: dict[str, StructType] = {}
+
+    def __repr__(self) -> str:
+        return f"Lakehouse({self.root!r})"
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -98,10 +110,17 @@ class Lakehouse:
                datetime.now())
         (spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.load_log_path))
+        self._current[dataset] = table_path
 
     def current_bronze_path(self, spark: SparkSession, dataset: str) -> str | None:
+        if dataset in self._current:
+            return self._current[dataset]
+        if self.fresh:
+            return None
         latest = (self.load_log(spark).where(F.col("dataset") == dataset)
                   .orderBy(F.col("commit_seq").desc()).select("table_path").limit(1).collect())
+        if latest:
+            self._current[dataset] = latest[0]["table_path"]
         return latest[0]["table_path"] if latest else None
 
     def committed_loads(self, spark: SparkSession, dataset: str) -> list[int]:
@@ -126,14 +145,22 @@ class Lakehouse:
                   schema: StructType | None = None) -> DataFrame:
         path = self.validated_path(dataset)
         try:
-            if schema is None:
-                # The schema is stored beside the data, so an empty table reads too.
+            schema = schema or self._schemas.get(dataset)
+            if schema is not None:
+                return spark.read.schema(schema).parquet(path)
+            try:
+                return spark.read.parquet(path)
+            except AnalysisException:
+                # An empty table keeps its schema beside the (absent) data.
                 text = spark.read.text(f"{path}/_schema").first()
                 schema = StructType.fromJson(json.loads(text[0]))
-            return spark.read.schema(schema).parquet(path)
+                return spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             raise LayerMissing(f"silver table '{dataset}' has not been written") from exc
 
+    def remember_validated_schema(self, dataset: str, schema: StructType) -> None:
+        self._schemas[dataset] = schema
+
     def silver(self, spark: SparkSession, dataset: str,
                schema: StructType | None = None) -> DataFrame:
         df = self.validated(spark, dataset, schema)
