@@ -7,19 +7,20 @@ the cluster's shared folder) and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..contracts import change_path
+from ..contracts import ContractError, QualityRule, change_path
 from ..functions.text import parse_timestamp
 from ..operators.dedupe import first_rows
 from ..operators.normalize import normalize
 from ..sources import readers
 from ..sources.layers import Lakehouse
 from ..sources.readers import read_contract_source
-from . import gold, incremental, layout, profiling, reports
+from . import gold, incremental, layout, profiling, reports, stages
 from .shop import LINEAGE, SILVER_COLUMNS, ShopRun
 
 DATASETS = ["customers", "products", "orders", "order_items", "payments"]
@@ -482,3 +483,86 @@ def source_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return readers.source_preview(run.spark, c.source_path, c.source_format)
 
 
+
+
+# ---- whole flow, reruns and run history ---------------------------------------------
+
+RUN_COLUMNS = ["pipeline_run_id", "stage", "status", "started_at", "finished_at",
+               "duration_seconds"]
+
+
+def medallion_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze, silver and gold for all datasets plus both reports, each stage in
+    its own session and recorded; returns this run's stage records."""
+    run = ShopRun(spark, source_dir, "medallion")
+    stages.run_medallion(run.spark, run.lake, run.registry, run.run_id, run.run_time)
+    return run.lake.run_history(run.spark).where(F.col("pipeline_run_id") == run.run_id) \
+        .select("stage", "status", "pipeline_run_id", "started_at", "finished_at",
+                "duration_seconds")
+
+
+class StopRequested(RuntimeError):
+    """Raised to stop a run part way, as an interrupted job would."""
+
+
+def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A first run stops during gold after writing one gold table; the whole
+    flow then runs again from the start in the same workspace.  Returns the
+    size of every table afterwards."""
+    first = ShopRun(spark, source_dir, "rerun")
+    stages.run_medallion(first.spark, first.lake, first.registry, first.run_id,
+                         first.run_time, stage="bronze")
+    stages.run_medallion(first.spark, first.lake, first.registry, first.run_id,
+                         first.run_time, stage="silver")
+
+    def partial_gold(session: SparkSession) -> None:
+        silver_customers = first.lake.silver(session, "customers")
+        gold.dim_customer(silver_customers).write.mode("overwrite") \
+            .parquet(first.lake.gold_path("dim_customer"))
+        raise StopRequested("stopped after writing dim_customer")
+
+    try:
+        stages.run_stage(first.spark, first.lake, first.run_id, "gold", partial_gold)
+    except StopRequested:
+        pass
+    again = ShopRun(spark, source_dir, lake=first.lake)
+    stages.run_medallion(again.spark, again.lake, again.registry, again.run_id,
+                         again.run_time)
+    return table_sizes(again)
+
+
+def table_sizes(run: ShopRun) -> DataFrame:
+    """Row counts of every bronze, silver, quarantine and gold table."""
+    parts = []
+    for d in DATASETS:
+        parts.append(run.lake.bronze(run.spark, d).select(F.lit(f"bronze_{d}").alias("t")))
+        parts.append(run.lake.silver(run.spark, d).select(F.lit(f"silver_{d}").alias("t")))
+        parts.append(run.lake.quarantine(run.spark, d)
+                     .select(F.lit(f"quarantine_{d}").alias("t")))
+    for t in gold.GOLD_TABLES:
+        parts.append(run.lake.gold(run.spark, t).select(F.lit(t).alias("t")))
+    rows = reduce(DataFrame.unionByName, parts).groupBy("t").agg(
+        F.count(F.lit(1)).alias("row_count"))
+    names = run.frame([(f"{z}_{d}",) for d in DATASETS for z in ("bronze", "silver",
+                                                                 "quarantine")]
+                      + [(t,) for t in gold.GOLD_TABLES], "table_name string")
+    return names.join(rows, names["table_name"] == rows["t"], "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
+def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three runs in one workspace: A succeeds, B's silver stage gets a rule on a
+    missing column and fails (gold is not attempted), C succeeds.  Returns the
+    run history, one record per stage attempt in the order appended."""
+    base = ShopRun(spark, source_dir, "history")
+    broken = base.registry.replace(replace(
+        base.registry.get("orders"),
+        quality_rules=base.registry.get("orders").quality_rules + (
+            QualityRule("total_present", "no_such_column", "greater_than", 0),)))
+    for registry in (base.registry, broken, base.registry):
+        run = ShopRun(spark, source_dir, lake=base.lake, registry=registry)
+        try:
+            stages.run_medallion(run.spark, run.lake, run.registry, run.run_id, run.run_time)
+        except ContractError:
+            pass
+    return base.lake.run_history(base.spark).orderBy("started_at").select(*RUN_COLUMNS)

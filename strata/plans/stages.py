@@ -161,9 +161,13 @@ def run_silver(spark: SparkSession, lake: Lakehouse, registry: Registry, run_id:
                run_time: datetime,
                datasets: list[str] | None = None) -> dict[str, dict[str, int]]:
     contracts = registry.select(datasets)
-    for c in contracts:  # every input must exist before anything is written
-        lake.bronze(spark, c.name)
-    return {c.name: refine(spark, lake, c, run_id, run_time) for c in contracts}
+    # Every input must exist and every contract must fit its table before
+    # anything is written (planning the validation resolves all columns).
+    inputs = {c.name: lake.bronze(spark, c.name) for c in contracts}
+    for c in contracts:
+        validated_frame(inputs[c.name], c, run_id, run_time).schema
+    return {c.name: refine(spark, lake, c, run_id, run_time, inputs[c.name])
+            for c in contracts}
 
 
 def build_gold(spark: SparkSession, lake: Lakehouse) -> dict[str, int]:
@@ -226,5 +230,22 @@ def run_medallion(spark: SparkSession, lake: Lakehouse, registry: Registry,
             s, lake, registry, run_id, run_time, datasets))
     if stage in ("gold", "all"):
         results["gold"] = run_stage(spark, lake, run_id, "gold",
-                                    lambda s: build_gold(s, lake))
+                                    lambda s: build_gold_and_reports(s, lake))
     return results
+
+
+def build_gold_and_reports(spark: SparkSession, lake: Lakehouse) -> dict[str, int]:
+    """Gold tables, then the two headline reports written beside them."""
+    counts = build_gold(spark, lake)
+    write_reports(spark, lake)
+    return counts
+
+
+def write_reports(spark: SparkSession, lake: Lakehouse) -> None:
+    from . import reports
+    facts, dates = lake.gold(spark, "fact_orders"), lake.gold(spark, "dim_date")
+    customers = lake.gold(spark, "dim_customer")
+    reports.revenue_by_month(facts, dates).write.mode("overwrite") \
+        .parquet(lake.path("reports", "revenue_by_month"))
+    reports.top_customers(facts, customers).write.mode("overwrite") \
+        .parquet(lake.path("reports", "top_customers"))
