@@ -112,6 +112,18 @@ class Lakehouse:
          .write.mode("append").parquet(self.load_log_path))
         self._current[dataset] = table_path
 
+    def commit_versions(self, spark: SparkSession, entries: list[tuple[str, int, str]],
+                        run_id: str) -> None:
+        """Make several written versions current at once: their log rows are
+        appended in one file, so either all or none become visible."""
+        seq = time.time_ns()
+        rows = [(name, int(load_id), path, None, None, None, run_id, seq, datetime.now())
+                for name, load_id, path in entries]
+        (spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.load_log_path))
+        for name, _, path in entries:
+            self._current[name] = path
+
     def current_bronze_path(self, spark: SparkSession, dataset: str) -> str | None:
         if dataset in self._current:
             return self._current[dataset]
