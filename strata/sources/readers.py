@@ -149,3 +149,25 @@ def source_preview(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def schema_json(schema: StructType) -> str:
     return json.dumps(schema.jsonValue())
+
+
+def read_csv_source(spark: SparkSession, path: str, schema: StructType,
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """CSV files with a header, read with a declared schema and no inference;
+    values keep their spaces.  A header that does not name the declared
+    columns fails the read.  ``source_file`` keeps each row's file."""
+    df = read_source(spark, path, "csv", schema, options)
+    return df.select(*schema.fieldNames(), F.col("_metadata.file_path").alias("source_file"))
+
+
+def read_json_source(spark: SparkSession, path: str, schema: StructType,
+                     layout: str = "array", options: dict[str, str] | None = None
+                     ) -> DataFrame:
+    """JSON objects read with a declared schema, from files that each hold one
+    (possibly indented) array of objects (``layout="array"``) or from JSON
+    Lines (``layout="lines"``).  Both give one row per object."""
+    if layout not in ("array", "lines"):
+        raise ContractError(f"unknown JSON layout '{layout}'")
+    opts = {"multiLine": "true" if layout == "array" else "false", **(options or {})}
+    df = read_source(spark, path, "json", schema, opts)
+    return df.select(*schema.fieldNames(), F.col("_metadata.file_path").alias("source_file"))
