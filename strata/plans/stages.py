@@ -21,7 +21,7 @@ from ..functions.text import parse_timestamp
 from ..operators.normalize import normalize
 from ..operators.upsert import upsert_by_key
 from ..operators.validate import METRIC_NAMES, TAGS_COL, failed_rule, metric_columns, tag_rows
-from ..session import job_session
+from ..session import in_parallel, job_session
 from ..sources.layers import OUTCOME_COL, QUARANTINED, VALID, Lakehouse
 from ..sources.readers import ORDER_COL, read_contract_source
 from . import gold
@@ -102,9 +102,10 @@ def run_bronze(spark: SparkSession, lake: Lakehouse, registry: Registry, run_id:
                run_time: datetime, datasets: list[str] | None = None) -> list[LoadResult]:
     contracts = registry.select(datasets)
     check_sources(spark, contracts)
-    return [load_bronze_frame(spark, lake, c, read_contract_source(spark, c, 0), 0,
-                              run_id, run_time)
-            for c in contracts]
+    return in_parallel([
+        (lambda c=c: load_bronze_frame(spark, lake, c, read_contract_source(spark, c, 0), 0,
+                                       run_id, run_time))
+        for c in contracts])
 
 
 def validated_frame(bronze: DataFrame, contract: DatasetContract, run_id: str,
@@ -166,8 +167,10 @@ def run_silver(spark: SparkSession, lake: Lakehouse, registry: Registry, run_id:
     inputs = {c.name: lake.bronze(spark, c.name) for c in contracts}
     for c in contracts:
         validated_frame(inputs[c.name], c, run_id, run_time).schema
-    return {c.name: refine(spark, lake, c, run_id, run_time, inputs[c.name])
-            for c in contracts}
+    results = in_parallel([
+        (lambda c=c: refine(spark, lake, c, run_id, run_time, inputs[c.name]))
+        for c in contracts])
+    return {c.name: r for c, r in zip(contracts, results)}
 
 
 def build_gold(spark: SparkSession, lake: Lakehouse) -> dict[str, int]:
@@ -177,14 +180,15 @@ def build_gold(spark: SparkSession, lake: Lakehouse) -> dict[str, int]:
               for name in ("customers", "products", "orders", "order_items")}
     tables = gold.star(silver["customers"], silver["products"], silver["orders"],
                        silver["order_items"])
-    counts = {}
-    for name, df in tables.items():
+    def write(name: str, df: DataFrame) -> int:
         obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")) \
             .write.mode("overwrite").parquet(lake.gold_path(name))
-        counts[name] = int(obs.get["rows"])
+        return int(obs.get["rows"])
+
+    counts = in_parallel([(lambda n=n, d=d: write(n, d)) for n, d in tables.items()])
     expose_gold(spark, lake)
-    return counts
+    return dict(zip(tables, counts))
 
 
 def expose_gold(spark: SparkSession, lake: Lakehouse) -> None:
@@ -245,7 +249,8 @@ def write_reports(spark: SparkSession, lake: Lakehouse) -> None:
     from . import reports
     facts, dates = lake.gold(spark, "fact_orders"), lake.gold(spark, "dim_date")
     customers = lake.gold(spark, "dim_customer")
-    reports.revenue_by_month(facts, dates).write.mode("overwrite") \
-        .parquet(lake.path("reports", "revenue_by_month"))
-    reports.top_customers(facts, customers).write.mode("overwrite") \
-        .parquet(lake.path("reports", "top_customers"))
+    in_parallel([
+        lambda: reports.revenue_by_month(facts, dates).write.mode("overwrite")
+        .parquet(lake.path("reports", "revenue_by_month")),
+        lambda: reports.top_customers(facts, customers).write.mode("overwrite")
+        .parquet(lake.path("reports", "top_customers"))])

@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +42,24 @@ def job_session(spark: SparkSession) -> SparkSession:
     return child
 
 
+T = TypeVar("T")
+
+
+def in_parallel(tasks: list[Callable[[], T]], max_workers: int = 8) -> list[T]:
+    """Run independent Spark actions from several threads, so their jobs are
+    scheduled side by side instead of one after another.  Results keep the
+    order of ``tasks``; the first error is raised after all tasks finish."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder for tables and checkpoints.
 

@@ -11,6 +11,7 @@ validated table written in a single pass; gold tables are overwritten.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from datetime import datetime
@@ -67,6 +68,8 @@ class Lakehouse:
         self.fresh = fresh
         self._current: dict[str, str] = {}
         self._schemas: dict[str, StructType] = {}
+        self._committed: dict[str, set[int]] | None = {} if fresh else None
+        self._lock = threading.Lock()
 
     def __repr__(self) -> str:
         return f"Lakehouse({self.root!r})"
@@ -89,13 +92,20 @@ class Lakehouse:
     def run_history(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.run_history_path, RUN_HISTORY_SCHEMA)
 
+    def _append(self, spark: SparkSession, table: str, rows: list[tuple],
+                schema: StructType) -> None:
+        """Append rows to a log table as a folder of their own: appends from
+        concurrent jobs never share a temporary folder, and each append
+        appears whole or not at all."""
+        folder = f"{table}/part-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+
     def append_run_record(self, spark: SparkSession, run_id: str, stage: str, status: str,
                           started: datetime, finished: datetime,
                           error: str | None = None) -> None:
         row = (run_id, stage, status, started, finished,
                max(0.0, (finished - started).total_seconds()), error)
-        (spark.createDataFrame([row], RUN_HISTORY_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.run_history_path))
+        self._append(spark, self.run_history_path, [row], RUN_HISTORY_SCHEMA)
 
     # ---- bronze -------------------------------------------------------
     def new_bronze_version(self, dataset: str, load_id: int) -> str:
@@ -108,9 +118,8 @@ class Lakehouse:
         row = (dataset, int(load_id), table_path, rows_written, mark,
                "timestamp" if mark is not None else None, run_id, time.time_ns(),
                datetime.now())
-        (spark.createDataFrame([row], LOAD_LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.load_log_path))
-        self._current[dataset] = table_path
+        self._append(spark, self.load_log_path, [row], LOAD_LOG_SCHEMA)
+        self._remember_commit(dataset, load_id, table_path)
 
     def commit_versions(self, spark: SparkSession, entries: list[tuple[str, int, str]],
                         run_id: str) -> None:
@@ -119,10 +128,9 @@ class Lakehouse:
         seq = time.time_ns()
         rows = [(name, int(load_id), path, None, None, None, run_id, seq, datetime.now())
                 for name, load_id, path in entries]
-        (spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.load_log_path))
-        for name, _, path in entries:
-            self._current[name] = path
+        self._append(spark, self.load_log_path, rows, LOAD_LOG_SCHEMA)
+        for name, load_id, path in entries:
+            self._remember_commit(name, load_id, path)
 
     def current_bronze_path(self, spark: SparkSession, dataset: str) -> str | None:
         if dataset in self._current:
@@ -136,9 +144,21 @@ class Lakehouse:
         return latest[0]["table_path"] if latest else None
 
     def committed_loads(self, spark: SparkSession, dataset: str) -> list[int]:
-        rows = (self.load_log(spark).where(F.col("dataset") == dataset)
-                .select("load_id").distinct().collect())
-        return sorted(r["load_id"] for r in rows)
+        """Load ids committed for a dataset.  The log is read once per object
+        (one row per dataset and load); later commits update the copy."""
+        with self._lock:
+            if self._committed is None:
+                rows = self.load_log(spark).select("dataset", "load_id").distinct().collect()
+                self._committed = {}
+                for r in rows:
+                    self._committed.setdefault(r["dataset"], set()).add(r["load_id"])
+            return sorted(self._committed.get(dataset, ()))
+
+    def _remember_commit(self, dataset: str, load_id: int, path: str) -> None:
+        with self._lock:
+            self._current[dataset] = path
+            if self._committed is not None:
+                self._committed.setdefault(dataset, set()).add(int(load_id))
 
     def bronze(self, spark: SparkSession, dataset: str) -> DataFrame:
         path = self.current_bronze_path(spark, dataset)
@@ -197,6 +217,6 @@ class Lakehouse:
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
