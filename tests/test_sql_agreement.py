@@ -3,6 +3,8 @@ run by DuckDB over the same sample extracts."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from strata.plans import jobs
@@ -56,3 +58,35 @@ def test_top_customers_in_rank_order(spark, duck, sample_dir):
     got = [tuple(r) for r in jobs.top_customers(spark, sample_dir).collect()]
     want = duck.execute(q.TOP_CUSTOMERS_SQL).fetchall()
     assert [r[0] for r in got] == [r[0] for r in want]
+
+
+@pytest.fixture(scope="module")
+def odd():
+    import duckdb
+
+    from tests.conftest import SHOP_TABLES, data_dir
+    folder = data_dir("odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in SHOP_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name,sql,cols", [
+    ("quality_metrics", q.QUALITY_METRICS_SQL,
+     ["dataset", "input_rows", "valid_rows", "invalid_rows", "duplicate_rows",
+      "null_failures", "rule_failures"]),
+    ("quarantine_rows", q.QUARANTINE_ROWS_SQL, ["dataset", "record_key", "failed_rule"]),
+    ("revenue_by_month", q.REVENUE_BY_MONTH_SQL, ["year", "month", "revenue"]),
+    ("top_customers", q.TOP_CUSTOMERS_SQL,
+     ["customer_id", "first_name", "last_name", "lifetime_revenue"]),
+    ("duplicate_key_report", q.DUPLICATE_KEY_REPORT_SQL,
+     ["dataset", "record_key", "rows", "distinct_rows"]),
+    ("order_status_history", q.ORDER_STATUS_HISTORY_SQL,
+     ["order_id", "statuses", "transitions", "final_status"]),
+])
+def test_job_matches_sql_on_odd_rows(spark, odd, name, sql, cols):
+    folder, con = odd
+    got = getattr(jobs, name)(spark, folder)
+    assert rows_of_spark(got, cols) == rows_of_duck(con, sql, cols)
