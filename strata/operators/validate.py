@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -38,16 +38,44 @@ def check_columns(df: DataFrame, contract: DatasetContract) -> None:
             f"dataset '{contract.name}' is missing configured columns: {', '.join(missing)}")
 
 
+ROW_BITS = 31
+
+
+def with_sequence(df: DataFrame, order_col: str = ORDER_COL, seq: str = "_seq") -> DataFrame:
+    """Add a bigint that sorts like the (load, file, row) record order.
+
+    Files are ranked once (one row per (load, file), a table as small as the
+    file listing) and the rank is joined back; the row position fills the low
+    bits.  A minimum over a bigint is a hash aggregate, where a minimum over
+    the struct would sort every row."""
+    o = F.col(order_col)
+    files = df.select(o["load"].alias("_l"), o["file"].alias("_f")).distinct()
+    ranked = files.withColumn("_rank", F.dense_rank().over(Window.orderBy("_l", "_f"))
+                              .cast("bigint"))
+    joined = df.join(ranked, (o["load"].eqNullSafe(F.col("_l")))
+                     & (o["file"].eqNullSafe(F.col("_f"))))
+    row = o["row"]
+    too_big = F.raise_error(F.lit(f"row position beyond 2^{ROW_BITS} within one file"))
+    value = F.when(row < F.lit(1 << ROW_BITS),
+                   F.col("_rank") * F.lit(1 << ROW_BITS) + row).otherwise(too_big.cast("bigint"))
+    return joined.withColumn(seq, value).drop("_l", "_f", "_rank")
+
+
 def first_row_flags(df: DataFrame, key: tuple[str, ...], order_col: str = ORDER_COL,
                     flag: str = "_is_first") -> DataFrame:
     """Add a boolean: is this the first row of its key (NULL-safe) by ``order_col``."""
-    aliases = [f"_k{i}" for i in range(len(key))]
-    firsts = df.groupBy(*[F.col(k).alias(a) for k, a in zip(key, aliases)]) \
-        .agg(F.min(order_col).alias("_first_order"))
-    cond = [df[k].eqNullSafe(firsts[a]) for k, a in zip(key, aliases)]
-    return (df.join(firsts, cond, "inner")
-            .withColumn(flag, F.col(order_col) == F.col("_first_order"))
-            .drop("_first_order", *aliases))
+    # NULL-safe key columns: grouping and joining on the same two expressions
+    # per key column lets the aggregate's partitioning serve the join.
+    null_safe = []
+    for i, k in enumerate(key):
+        null_safe += [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_kv{i}"),
+                      F.col(k).isNull().alias(f"_kn{i}")]
+    names = [n for i in range(len(key)) for n in (f"_kv{i}", f"_kn{i}")]
+    seqd = with_sequence(df, order_col).select("*", *null_safe)
+    firsts = seqd.groupBy(*names).agg(F.min("_seq").alias("_first_seq"))
+    return (seqd.join(firsts, names, "inner")
+            .withColumn(flag, F.col("_seq") == F.col("_first_seq"))
+            .drop("_first_seq", "_seq", *names))
 
 
 def rule_failure(df: DataFrame, rule: QualityRule) -> Column:
