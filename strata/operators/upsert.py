@@ -7,9 +7,11 @@ key never matches.  When several batch rows share a matched key, one is
 chosen by an ordering: by default the latest ``updated_at`` (NULL last), then
 the smallest row by the other columns compared as text (NULL first).
 
-Plan: one grouped reduction of the batch (combined map-side), a left join of
-the stored table to the reduced batch, and an anti join of the batch to the
-stored keys, unioned by name.  A replaced row keeps its place in the stored
+Plan: one grouped reduction of the batch, a left join of the stored table to
+the reduced batch, and the batch rows whose key the stored table lacks (an
+anti join against the matched keys, which a semi join of the stored keys to
+the batch keys finds), unioned by name.  When the batch is small both joins
+broadcast it, so the stored table is streamed once and never shuffled.  A replaced row keeps its place in the stored
 order (``_record_order``) so "first row of a key" stays stable.
 """
 
@@ -70,7 +72,12 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: list[str] | tuple[st
         F.col(c) if c in keep_target else
         F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
         for c in target.columns])
-    target_keys = target.select(*[F.col(k).alias(f"_t_{k}") for k in key])
-    inserted = batch.join(target_keys, [batch[k] == target_keys[f"_t_{k}"] for k in key],
+    # Keys of the batch that the stored table holds: a semi join of the stored
+    # keys against the (small) batch keys, so the stored side is only streamed.
+    batch_keys = chosen.select(*[F.col(k).alias(f"_b_{k}") for k in key])
+    matched = target.select(*key).join(
+        batch_keys, [target[k] == batch_keys[f"_b_{k}"] for k in key], "left_semi") \
+        .select(*[F.col(k).alias(f"_t_{k}") for k in key]).distinct()
+    inserted = batch.join(matched, [batch[k] == matched[f"_t_{k}"] for k in key],
                           "left_anti")
     return updated.unionByName(inserted)

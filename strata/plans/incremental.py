@@ -42,18 +42,30 @@ def batch_numbers(changes: DataFrame) -> list[int]:
 def apply_change_batches(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
                          changes: DataFrame, run_id: str, run_time: datetime,
                          batches: list[int] | None = None) -> list[LoadResult]:
-    """Upsert each not yet committed batch onto bronze, strictly in batch order."""
-    wanted = batches if batches is not None else batch_numbers(changes)
-    done = set(lake.committed_loads(spark, contract.name)) if not lake.fresh else set()
+    """Upsert each not yet committed batch onto bronze, strictly in batch order.
+
+    Rows read and the high-water mark of every batch come from one grouped
+    aggregate over the change table (one small row per batch)."""
+    stats = batch_stats(changes, contract.incremental_column or "updated_at")
+    wanted = batches if batches is not None else sorted(stats)
+    done = set(lake.committed_loads(spark, contract.name))
     results = []
     for b in sorted(wanted):
         if b in done:
             continue
         frame = changes.where(F.col(BATCH_COL) == b).drop(BATCH_COL)
-        results.append(load_bronze_frame(spark, lake, contract, frame, b, run_id, run_time))
+        results.append(load_bronze_frame(spark, lake, contract, frame, b, run_id, run_time,
+                                         stats.get(b, {"n": 0, "mark": None})))
     return results
 
 
+def batch_stats(changes: DataFrame, mark_col: str) -> dict[int, dict]:
+    rows = changes.groupBy(BATCH_COL).agg(
+        F.count(F.lit(1)).alias("n"), F.max(parse_timestamp(mark_col)).alias("mark")).collect()
+    return {r[BATCH_COL]: {"n": r["n"], "mark": r["mark"]} for r in rows
+            if r[BATCH_COL] is not None}
+
+
 def stage_uncommitted_batch(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
                             changes: DataFrame, batch: int, run_id: str,
                             run_time: datetime) -> str:

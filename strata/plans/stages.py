@@ -59,10 +59,11 @@ def add_lineage(df: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
 
 def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
                       frame: DataFrame, load_id: int, run_id: str,
-                      run_time: datetime) -> LoadResult:
+                      run_time: datetime, stats: dict[str, Any] | None = None) -> LoadResult:
     """Write one load of ``frame`` (source rows with ``_source_file`` and
     ``_record_order``) to bronze: keyed upsert for incremental datasets that
-    already hold rows, otherwise the rows as they are."""
+    already hold rows, otherwise the rows as they are.  ``stats`` (rows read
+    ``n`` and the ``mark``) may be passed when they were measured already."""
     mark_col = contract.incremental_column if contract.incremental else None
     stats_cols = [F.count(F.lit(1)).alias("n")]
     if mark_col and mark_col in frame.columns:
@@ -73,7 +74,7 @@ def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
     obs = Observation(f"bronze_{contract.name}_{load_id}_{uuid.uuid4().hex[:6]}")
     if contract.incremental and lake.has_bronze(spark, contract.name):
         # The batch feeds two branches of the upsert, so it is measured apart.
-        stats = frame.agg(*stats_cols).first().asDict()
+        stats = stats if stats is not None else frame.agg(*stats_cols).first().asDict()
         result = upsert_by_key(lake.bronze(spark, contract.name), batch,
                                contract.primary_key)
         result.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
