@@ -81,7 +81,7 @@ def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
         rows_read, rows_written = int(stats["n"]), int(obs.get["rows"])
     else:
         # A plain load writes the batch as is: one pass counts and marks it.
-        batch.observe(obs, *stats_cols).write.parquet(path)
+        spread(batch, spark).observe(obs, *stats_cols).write.parquet(path)
         stats = obs.get
         rows_read = rows_written = int(stats["n"])
     mark = stats.get("mark")
@@ -89,6 +89,18 @@ def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
     return LoadResult(contract.name, load_id, rows_read, rows_written, mark, path)
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a source read in fewer tasks than the cluster runs at once (a
+    small extract in one or two files) over that many tasks, so the bronze
+    table and every later stage read it in parallel.  Larger sources already
+    have enough splits and are written as they are read, without a shuffle.
+    The record order was captured at the scan, so it is unaffected."""
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def check_sources(spark: SparkSession, contracts: list[DatasetContract]) -> None:
     """Fail before any write if a contract is incomplete or its source is absent."""
     for c in contracts:

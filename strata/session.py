@@ -25,6 +25,9 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Layer tables are partitioned by a handful of values (valid/quarantined,
+    # a date); concurrent writers per task avoid sorting every row by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

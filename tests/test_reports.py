@@ -14,6 +14,7 @@ T = dt.datetime
 
 @pytest.fixture
 def silver(spark):
+    # invented customers, orders and payments, made up for the test
     customers = spark.createDataFrame([
         ("C1", "Ann", "A", "ann@x.org", "c", "NY", "US", T(2024, 1, 5), T(2024, 1, 6)),
         ("C2", "Bob", "B", "bob@y.org", "c", "NY", "US", T(2024, 2, 1), T(2024, 2, 2)),

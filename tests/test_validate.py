@@ -11,6 +11,7 @@ from strata.operators.normalize import normalize
 from strata.operators.validate import TAGS_COL, failed_rule, metric_columns, tag_rows
 from tests.helpers import ordered_frame
 
+# Rows below are invented for the test.
 PEOPLE = DatasetContract(
     name="people", required_columns=("id", "email", "seen"), primary_key=("id",),
     type_casts=(("seen", "timestamp"), ("score", "double")), lowercase_columns=("email",),
