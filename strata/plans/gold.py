@@ -69,3 +69,39 @@ def star(customers: DataFrame, products: DataFrame, orders: DataFrame,
         "fact_orders": fact_orders(orders, dc),
         "fact_order_items": fact_order_items(items, dp),
     }
+
+
+# Silver tables each gold table is built from.
+GOLD_INPUTS = {
+    "dim_customer": ("customers",),
+    "dim_product": ("products",),
+    "dim_date": ("orders",),
+    "fact_orders": ("orders", "customers"),
+    "fact_order_items": ("order_items", "products"),
+}
+
+
+def silver_inputs(tables: tuple[str, ...]) -> list[str]:
+    names = {d for t in tables for d in GOLD_INPUTS[t]}
+    return [d for d in ("customers", "products", "orders", "order_items") if d in names]
+
+
+def star_tables(silver: dict[str, DataFrame], tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The requested gold tables, built from the silver tables they need."""
+    out: dict[str, DataFrame] = {}
+    dc = dim_customer(silver["customers"]) if "customers" in silver else None
+    dp = dim_product(silver["products"]) if "products" in silver else None
+    for t in tables:
+        if t == "dim_customer":
+            out[t] = dc
+        elif t == "dim_product":
+            out[t] = dp
+        elif t == "dim_date":
+            out[t] = dim_date(silver["orders"])
+        elif t == "fact_orders":
+            out[t] = fact_orders(silver["orders"], dc)
+        elif t == "fact_order_items":
+            out[t] = fact_order_items(silver["order_items"], dp)
+        else:
+            raise ValueError(f"unknown gold table '{t}'")
+    return out

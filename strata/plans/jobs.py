@@ -95,7 +95,7 @@ def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def _gold_table_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         run = ShopRun(spark, source_dir, table)
-        return run.gold()[table]
+        return run.gold((table,))[table]
     job.__name__ = table
     job.__doc__ = f"Build the gold table {table} from the raw extracts."
     return job
@@ -108,25 +108,29 @@ fact_orders = _gold_table_job("fact_orders")
 fact_order_items = _gold_table_job("fact_order_items")
 
 
+# Gold tables of the order reports; line reports also need the product side.
+ORDER_STAR = ("dim_customer", "dim_date", "fact_orders")
+
+
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue over gold fact orders, end to end from the raw extracts."""
-    g = ShopRun(spark, source_dir, "revenue").gold()
+    g = ShopRun(spark, source_dir, "revenue").gold(ORDER_STAR)
     return reports.revenue_by_month(g["fact_orders"], g["dim_date"])
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the largest lifetime revenue."""
-    g = ShopRun(spark, source_dir, "top-customers").gold()
+    g = ShopRun(spark, source_dir, "top-customers").gold(ORDER_STAR)
     return reports.top_customers(g["fact_orders"], g["dim_customer"])
 
 
 def average_order_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = ShopRun(spark, source_dir, "aov").gold()
+    g = ShopRun(spark, source_dir, "aov").gold(ORDER_STAR)
     return reports.average_order_value_by_month(g["fact_orders"], g["dim_date"])
 
 
 def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = ShopRun(spark, source_dir, "daily").gold()
+    g = ShopRun(spark, source_dir, "daily").gold(ORDER_STAR)
     return reports.daily_revenue_running_total(g["fact_orders"], g["dim_date"])
 
 
@@ -137,17 +141,17 @@ def revenue_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = ShopRun(spark, source_dir, "top-products").gold()
+    g = ShopRun(spark, source_dir, "top-products").gold(("dim_product", "fact_order_items"))
     return reports.top_products_per_category(g["fact_order_items"], g["dim_product"])
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = ShopRun(spark, source_dir, "customer-summary").gold()
+    g = ShopRun(spark, source_dir, "customer-summary").gold(ORDER_STAR)
     return reports.customer_order_summary(g["dim_customer"], g["fact_orders"])
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    g = ShopRun(spark, source_dir, "state").gold()
+    g = ShopRun(spark, source_dir, "state").gold(ORDER_STAR)
     return reports.revenue_by_state(g["fact_orders"], g["dim_customer"])
 
 

@@ -16,7 +16,7 @@ from ..contracts import Registry, shop_registry
 from ..session import job_session, new_workspace
 from ..sources.layers import Lakehouse
 from . import stages
-from .gold import GOLD_TABLES
+from .gold import GOLD_TABLES, silver_inputs
 
 SILVER_COLUMNS = {
     "customers": ["customer_id", "first_name", "last_name", "email", "city", "state",
@@ -31,7 +31,6 @@ SILVER_COLUMNS = {
                  "payment_timestamp"],
 }
 LINEAGE = ["ingestion_timestamp", "source_file", "pipeline_run_id"]
-GOLD_INPUTS = ["customers", "products", "orders", "order_items"]
 
 
 class ShopRun:
@@ -88,12 +87,14 @@ class ShopRun:
             self.silver(missing)
         return {d: self.silver_table(d) for d in datasets}
 
-    def gold(self) -> dict[str, DataFrame]:
-        missing = [d for d in GOLD_INPUTS if d not in self.metrics]
+    def gold(self, tables: tuple[str, ...] = GOLD_TABLES) -> dict[str, DataFrame]:
+        """Build the requested gold tables (all five by default) and the silver
+        tables they need, and return them read back from storage."""
+        missing = [d for d in silver_inputs(tables) if d not in self.metrics]
         if missing:
             self.silver(missing)
-        self.gold_counts = stages.build_gold(self.spark, self.lake)
-        return {t: self.lake.gold(self.spark, t) for t in GOLD_TABLES}
+        self.gold_counts = stages.build_gold(self.spark, self.lake, tables)
+        return {t: self.lake.gold(self.spark, t) for t in tables}
 
     def frame(self, rows: list[tuple], schema: str) -> DataFrame:
         return self.spark.createDataFrame(rows, schema)

@@ -186,13 +186,14 @@ def run_silver(spark: SparkSession, lake: Lakehouse, registry: Registry, run_id:
     return {c.name: r for c, r in zip(contracts, results)}
 
 
-def build_gold(spark: SparkSession, lake: Lakehouse) -> dict[str, int]:
-    """Rebuild the five gold tables from silver, register them as views and
-    return each table's row count.  Fails before writing if an input is missing."""
-    silver = {name: lake.silver(spark, name)
-              for name in ("customers", "products", "orders", "order_items")}
-    tables = gold.star(silver["customers"], silver["products"], silver["orders"],
-                       silver["order_items"])
+def build_gold(spark: SparkSession, lake: Lakehouse,
+               tables_wanted: tuple[str, ...] = gold.GOLD_TABLES) -> dict[str, int]:
+    """Rebuild gold tables (all five by default) from silver, register them as
+    views and return each table's row count.  Fails before writing if an
+    input is missing."""
+    needed = gold.silver_inputs(tables_wanted)
+    silver = {name: lake.silver(spark, name) for name in needed}
+    tables = gold.star_tables(silver, tables_wanted)
     def write(name: str, df: DataFrame) -> int:
         obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")) \
@@ -200,12 +201,13 @@ def build_gold(spark: SparkSession, lake: Lakehouse) -> dict[str, int]:
         return int(obs.get["rows"])
 
     counts = in_parallel([(lambda n=n, d=d: write(n, d)) for n, d in tables.items()])
-    expose_gold(spark, lake)
+    expose_gold(spark, lake, tuple(tables))
     return dict(zip(tables, counts))
 
 
-def expose_gold(spark: SparkSession, lake: Lakehouse) -> None:
-    for name in gold.GOLD_TABLES:
+def expose_gold(spark: SparkSession, lake: Lakehouse,
+                names: tuple[str, ...] = gold.GOLD_TABLES) -> None:
+    for name in names:
         lake.gold(spark, name).createOrReplaceTempView(name)
 
 
