@@ -501,8 +501,8 @@ def medallion_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
     run = ShopRun(spark, source_dir, "medallion")
     stages.run_medallion(run.spark, run.lake, run.registry, run.run_id, run.run_time)
     return run.lake.run_history(run.spark).where(F.col("pipeline_run_id") == run.run_id) \
-        .select("stage", "status", "pipeline_run_id", "started_at", "finished_at",
-                "duration_seconds")
+        .orderBy("started_at").select("stage", "status", "pipeline_run_id", "started_at",
+                                      "finished_at", "duration_seconds")
 
 
 class StopRequested(RuntimeError):
