@@ -85,7 +85,3 @@ def cast_value(c: Column | str, source: DataType, target: str | DataType) -> Col
 def surrogate_key(c: Column | str) -> Column:
     """SHA-256 of the UTF-8 bytes of the text, as 64 lower-case hex characters."""
     return F.sha2(col_of(c).cast("string"), 256)
-
-
-def month_start(ts: Column | str) -> Column:
-    return F.trunc(F.to_date(col_of(ts)), "month")

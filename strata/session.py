@@ -7,7 +7,6 @@ SparkContext, executors and cache are shared.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -88,16 +87,3 @@ def shared_folder(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str = "run") -> str:
     """A fresh, empty workspace folder for one pipeline run."""
     return f"{shared_folder(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

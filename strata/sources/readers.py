@@ -9,8 +9,6 @@ orders rows of one file the same way.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
@@ -147,10 +145,6 @@ def source_preview(spark: SparkSession, path: str, fmt: str = "parquet",
                     F.transform("p", lambda x: x["j"]).alias("preview_rows")))
 
 
-def schema_json(schema: StructType) -> str:
-    return json.dumps(schema.jsonValue())
-
-
 def read_csv_source(spark: SparkSession, path: str, schema: StructType,
                     options: dict[str, str] | None = None) -> DataFrame:
     """CSV files with a header, read with a declared schema and no inference;

@@ -167,3 +167,42 @@ def test_customer_change_counts(spark, small):
     got = {r["customer_id"]: (r["change_rows"], r["batches"], r["first_batch"], r["last_batch"])
            for r in jobs.customer_change_counts(spark, small).collect()}
     assert got == {k: (len(v), len(set(v)), min(v), max(v)) for k, v in want.items()}
+
+
+def customer_tags(rows):
+    """Validation tags of customer rows in order, duplicates judged within ``rows``."""
+    seen = set()
+    out = []
+    for r in rows:
+        key = r[0].strip(" ") if r[0] is not None else None
+        email = r[3].strip(" ").lower() if r[3] is not None else None
+        tags = []
+        for name, value in (("customer_id", key), ("email", email),
+                            ("signup_date", read_ts(r[7])), ("updated_at", read_ts(r[8]))):
+            if value is None or (isinstance(value, str) and value.strip(" ") == ""):
+                tags.append(f"required_value:{name}")
+        if key is None or key == "":
+            tags.append("primary_key_null:customer_id")
+        if key in seen:
+            tags.append("duplicate_primary_key")
+        seen.add(key)
+        out.append(tags)
+    return out
+
+
+def stored_order_customers(small):
+    """Final bronze customers in stored order: replaced rows keep their place,
+    inserted rows follow in batch order, then source order."""
+    stored = table(small, "shop_customers")
+    updates = table(small, "customer_updates")
+    for b in sorted({r[0] for r in updates}):
+        stored = upsert_model(stored, [r[1:] for r in updates if r[0] == b])
+    return stored
+
+
+def test_silver_after_batches_uses_stored_order(spark, small):
+    rows = stored_order_customers(small)
+    want = sorted(((r[0].strip(" "), read_ts(r[8])) for r, tags in zip(rows, customer_tags(rows))
+                   if not tags), key=repr)
+    got = jobs.silver_customers_after_batches(spark, small)
+    assert spark_rows(got, ["customer_id", "updated_at"]) == want
