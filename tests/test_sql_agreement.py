@@ -3,7 +3,6 @@ run by DuckDB over the same sample extracts."""
 
 from __future__ import annotations
 
-
 import pytest
 
 from strata.plans import jobs
