@@ -227,7 +227,9 @@ def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame,
                              as_of: str = "2026-01-01 00:00:00") -> DataFrame:
-    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull())
+    # Distinct buyers first: a customer with a large share of orders is reduced
+    # map-side to one row before the anti join.
+    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     lonely = customers.join(buyers, "customer_id", "left_anti")
     seconds = F.unix_timestamp(F.lit(as_of).cast("timestamp")) - F.unix_timestamp("signup_date")
     days = F.when(seconds >= 0, F.floor(seconds / 86400)).otherwise(-F.floor(-seconds / 86400))

@@ -151,15 +151,15 @@ def stream_order_state(spark: SparkSession, lake: Lakehouse, landing: str, schem
     state, months = VersionedTable(lake, "order_state"), VersionedTable(lake, "order_months")
 
     def handle(df: DataFrame, epoch: int) -> None:
+        # A replayed micro-batch has the same epoch and the same rows, so the
+        # epoch number is the load id that makes the write idempotent.
         s = df.sparkSession
-        done = set(lake.committed_loads(s, state.name))
-        batch_ids = batches_in(df)
-        if not batch_ids or all(b in done for b in batch_ids):
+        if epoch in set(lake.committed_loads(s, state.name)):
             return
         current = state.read(s, STATE_SCHEMA)
         changed = newer(latest_order_versions(df), current).cache()
         old = current.join(changed.select("order_id"), "order_id", "left_semi")
-        load_id = max(batch_ids)
+        load_id = epoch
         written = []
         if keep_months:
             delta = month_totals(changed, 1).unionByName(month_totals(old, -1))
