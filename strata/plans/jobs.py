@@ -125,32 +125,38 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def average_order_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue, average and largest order per month of placement."""
     g = ShopRun(spark, source_dir, "aov").gold(ORDER_STAR)
     return reports.average_order_value_by_month(g["fact_orders"], g["dim_date"])
 
 
 def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per order date with running totals overall and month to date."""
     g = ShopRun(spark, source_dir, "daily").gold(ORDER_STAR)
     return reports.daily_revenue_running_total(g["fact_orders"], g["dim_date"])
 
 
 def revenue_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line revenue, lines and units per product category and order month."""
     g = ShopRun(spark, source_dir, "category").gold()
     return reports.revenue_by_category_month(g["fact_order_items"], g["dim_product"],
                                              g["fact_orders"], g["dim_date"])
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three products with the most line revenue in each category."""
     g = ShopRun(spark, source_dir, "top-products").gold(("dim_product", "fact_order_items"))
     return reports.top_products_per_category(g["fact_order_items"], g["dim_product"])
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue, first and last order and cancellations per customer."""
     g = ShopRun(spark, source_dir, "customer-summary").gold(ORDER_STAR)
     return reports.customer_order_summary(g["dim_customer"], g["fact_orders"])
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with orders, orders and revenue per customer country and state."""
     g = ShopRun(spark, source_dir, "state").gold(ORDER_STAR)
     return reports.revenue_by_state(g["fact_orders"], g["dim_customer"])
 
@@ -164,86 +170,103 @@ def _silver(spark: SparkSession, source_dir: str, label: str,
 
 
 def order_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders and their totals per month of placement and status."""
     _, s = _silver(spark, source_dir, "status-month", ["orders"])
     return reports.order_status_by_month(s["orders"])
 
 
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each payment method's share of payments and of the amount paid."""
     _, s = _silver(spark, source_dir, "method-mix", ["payments"])
     return reports.payment_method_mix(s["payments"])
 
 
 def refund_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of payments refunded, per month of payment."""
     _, s = _silver(spark, source_dir, "refunds", ["payments"])
     return reports.refund_rate_by_month(s["payments"])
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New silver customers per signup month, with a running total."""
     _, s = _silver(spark, source_dir, "new-customers", ["customers"])
     return reports.new_customers_by_month(s["customers"])
 
 
 def email_domain_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers per e-mail domain."""
     _, s = _silver(spark, source_dir, "domains", ["customers"])
     return reports.email_domain_counts(s["customers"])
 
 
 def duplicate_emails_across_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail addresses held by several customer ids, as merge candidates."""
     _, s = _silver(spark, source_dir, "shared-emails", ["customers"])
     return reports.duplicate_emails_across_ids(s["customers"])
 
 
 def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each signup-month cohort ordering in each later month."""
     _, s = _silver(spark, source_dir, "cohorts", ["customers", "orders"])
     return reports.signup_cohort_retention(s["customers"], s["orders"])
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders have each number of order lines."""
     _, s = _silver(spark, source_dir, "baskets", ["orders", "order_items"])
     return reports.basket_size_distribution(s["orders"], s["order_items"])
 
 
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers who never placed a silver order."""
     _, s = _silver(spark, source_dir, "no-orders", ["customers", "orders"])
     return reports.customers_without_orders(s["customers"], s["orders"])
 
 
 def payment_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes from order to paid payment, per order month and method."""
     _, s = _silver(spark, source_dir, "payment-delay", ["orders", "payments"])
     return reports.payment_delay_stats(s["orders"], s["payments"])
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders whose customer is quarantined or unknown."""
     run, s = _silver(spark, source_dir, "orphan-orders", ["customers", "orders"])
     return reports.orphan_orders(s["orders"], s["customers"], run.source("customers"))
 
 
 def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver order lines pointing to no silver order or product."""
     _, s = _silver(spark, source_dir, "orphan-items", ["orders", "products", "order_items"])
     return reports.orphan_order_items(s["order_items"], s["orders"], s["products"])
 
 
 def unpaid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders without a payment whose status is 'paid'."""
     _, s = _silver(spark, source_dir, "unpaid", ["orders", "payments"])
     return reports.unpaid_orders(s["orders"], s["payments"])
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each paid order's total against the amounts paid and refunded."""
     _, s = _silver(spark, source_dir, "reconcile", ["orders", "payments"])
     return reports.payment_reconciliation(s["orders"], s["payments"])
 
 
 def order_items_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's stated total against the sum of its lines."""
     _, s = _silver(spark, source_dir, "items-total", ["orders", "order_items"])
     return reports.order_items_total_check(s["orders"], s["order_items"])
 
 
 def line_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose total is not quantity times unit price."""
     _, s = _silver(spark, source_dir, "line-total", ["order_items"])
     return reports.line_total_check(s["order_items"])
 
 
 def referential_integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rates of the four foreign-key relations between silver tables."""
     _, s = _silver(spark, source_dir, "integrity", DATASETS)
     return reports.referential_integrity_summary(s)
 
@@ -371,22 +394,26 @@ SCD2_TRACKED = ["first_name", "last_name", "email", "city", "state", "country"]
 
 
 def customer_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each customer appears in the weekly change batches."""
     run = ShopRun(spark, source_dir, "change-counts")
     changes = run.spark.read.parquet(change_path(source_dir, "customers"))
     return incremental.change_counts(changes, "customer_id")
 
 
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's sequence of statuses over the extract and the batches."""
     run = ShopRun(spark, source_dir, "status-history")
     return incremental.status_history(_history_rows(run, "orders"))
 
 
 def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from placement to the first shipped and completed states."""
     run = ShopRun(spark, source_dir, "fulfilment")
     return incremental.fulfilment_times(run.source("orders"), _history_rows(run, "orders"))
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's price changes over its feed versions."""
     run = ShopRun(spark, source_dir, "price-history")
     return incremental.price_history(run.source("products"), run.registry.get("products"))
 
@@ -408,18 +435,21 @@ def _raw_tables(run: ShopRun, with_changes: bool) -> dict[str, DataFrame]:
 
 
 def null_rate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and blank counts of every column of the seven raw tables."""
     run = ShopRun(spark, source_dir, "null-rates")
     return reduce(DataFrame.unionByName, [profiling.null_rate_profile(n, df)
                                           for n, df in _raw_tables(run, True).items()])
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact row and NULL counts and estimated distinct values per column."""
     run = ShopRun(spark, source_dir, "column-profile")
     return reduce(DataFrame.unionByName, [profiling.approx_column_profile(n, df)
                                           for n, df in _raw_tables(run, False).items()])
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys held by several rows of an extract: exact repeats or conflicts."""
     run = ShopRun(spark, source_dir, "duplicate-keys")
     parts = [profiling.duplicate_keys(d, run.source(d), run.registry.get(d).primary_key[0])
              for d in DATASETS]
@@ -428,6 +458,7 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def freshness_report(spark: SparkSession, source_dir: str,
                      as_of: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Newest change per dataset and its lag behind a reference time."""
     run = ShopRun(spark, source_dir, "freshness")
     t = _raw_tables(run, True)
     parts = [
@@ -447,16 +478,19 @@ def freshness_report(spark: SparkSession, source_dir: str,
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month."""
     _, s = _silver(spark, source_dir, "approx-distinct", ["orders"])
     return profiling.approx_distinct_by_month(s["orders"])
 
 
 def approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile order totals per year."""
     _, s = _silver(spark, source_dir, "quantiles", ["orders"])
     return profiling.approx_quantiles(s["orders"])
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least one percent of all order lines, with line counts."""
     run = ShopRun(spark, source_dir, "frequent-products")
     return profiling.frequent_products(run.source("order_items"))
 
