@@ -138,7 +138,8 @@ def daily_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFra
 
 def revenue_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line revenue, lines and units per product category and order month."""
-    g = ShopRun(spark, source_dir, "category").gold()
+    g = ShopRun(spark, source_dir, "category").gold(
+        ("dim_product", "dim_date", "fact_orders", "fact_order_items"))
     return reports.revenue_by_category_month(g["fact_order_items"], g["dim_product"],
                                              g["fact_orders"], g["dim_date"])
 
