@@ -113,3 +113,21 @@ def test_valid_and_invalid_partition_the_input(spark):
     keys = [r["id"] for r in tagged.where(F.size(TAGS_COL) == 0).select("id").collect()]
     assert len(keys) == len(set(keys))
     assert not math.isnan(valid)
+
+
+def test_first_row_follows_load_then_file_then_row(spark):
+    from strata.operators.validate import first_row_flags
+    # the same key in two files of load 1 and in load 0; load 0 comes first,
+    # then file "a" before file "b" whatever the row positions
+    parts = [ordered_frame(spark, [("k", "b1"), ("k", "b2")], "id string, v string",
+                           load=1, file="b"),
+             ordered_frame(spark, [("k", "a1"), ("j", "a2")], "id string, v string",
+                           load=1, file="a")]
+    later = parts[0].unionByName(parts[1])
+    first = first_row_flags(later, ("id",)).where("_is_first").select("id", "v").collect()
+    assert sorted(tuple(r) for r in first) == [("j", "a2"), ("k", "a1")]
+    earlier = ordered_frame(spark, [("x", "z0"), ("k", "z1")], "id string, v string",
+                            load=0, file="z")
+    first = first_row_flags(later.unionByName(earlier), ("id",)).where("_is_first") \
+        .select("id", "v").collect()
+    assert sorted(tuple(r) for r in first) == [("j", "a2"), ("k", "z1"), ("x", "z0")]
