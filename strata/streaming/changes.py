@@ -12,7 +12,7 @@ checkpoint applies nothing twice.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,28 +182,41 @@ def stream_order_state(spark: SparkSession, lake: Lakehouse, landing: str, schem
 # ---- daily change counts with an event-time watermark ---------------------------
 
 def stream_daily_changes(spark: SparkSession, lake: Lakehouse, landing: str,
-                         schema: StructType, checkpoint: str, delay: str = "7 days",
+                         schema: StructType, checkpoint: str, delay_days: int = 7,
                          run_id: str = "") -> None:
-    """Count change rows per event day.  The watermark is the largest event
-    time seen in earlier micro-batches minus ``delay``; rows older than it are
-    dropped by the stateful aggregation, and day windows older than it leave
-    the state store.  Updated day counts are merged into a result table."""
-    stream = change_stream(spark, landing, schema) \
-        .select(parse_timestamp("updated_at").alias("event_time")) \
-        .where(F.col("event_time").isNotNull())
-    counts = stream.withWatermark("event_time", delay) \
-        .groupBy(F.window("event_time", "1 day").alias("w")) \
-        .agg(F.count(F.lit(1)).alias("changes")) \
-        .select(F.to_date(F.col("w.start")).alias("day"), "changes")
-    table = VersionedTable(lake, "daily_changes")
+    """Count change rows per event day, dropping rows that arrive more than
+    ``delay_days`` behind the largest event time of earlier micro-batches.
+
+    The watermark is applied per micro-batch rather than by a stateful
+    aggregation: in update mode a late row for an already evicted day window
+    would re-create that window with a fresh count instead of being dropped.
+    The largest event time so far is kept in a one-row table, the day counts
+    in a table with one row per day; both become current in one commit keyed
+    by the micro-batch epoch, so a replay changes nothing."""
+    counts = VersionedTable(lake, "daily_changes")
+    latest = VersionedTable(lake, "daily_changes_max")
 
     def handle(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
-        current = table.read(s, "day date, changes bigint")
-        merged = current.join(df.select("day"), "day", "left_anti").unionByName(df)
-        table.replace(s, merged, epoch, run_id)
+        if epoch in set(lake.committed_loads(s, counts.name)):
+            return
+        times = df.select(parse_timestamp("updated_at").alias("t")) \
+            .where(F.col("t").isNotNull())
+        seen = latest.read(s, "max_time timestamp").agg(F.max("max_time")).first()[0]
+        kept = times if seen is None else times.where(
+            F.col("t") >= F.lit(seen - timedelta(days=delay_days)))
+        per_day = kept.groupBy(F.to_date("t").alias("day")) \
+            .agg(F.count(F.lit(1)).alias("changes"))
+        merged = counts.read(s, "day date, changes bigint").unionByName(per_day) \
+            .groupBy("day").agg(F.sum("changes").cast("bigint").alias("changes"))
+        batch_max = times.agg(F.max("t")).first()[0]
+        new_max = max([t for t in (seen, batch_max) if t is not None], default=None)
+        written = [(counts.name, epoch, counts.write(merged, epoch)),
+                   (latest.name, epoch, latest.write(
+                       s.createDataFrame([(new_max,)], "max_time timestamp"), epoch))]
+        lake.commit_versions(s, written, run_id)
 
-    _run(counts, checkpoint, handle, output_mode="update")
+    _run(change_stream(spark, landing, schema), checkpoint, handle)
 
 
 # ---- validation per arriving batch ---------------------------------------------------
