@@ -18,8 +18,8 @@ from strata.llm.words import WHITE_SPACE, WordHasher, mix, rolling
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
-SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 512
+SAMPLES = 512  # the first of them make up the bands
+SKETCH_BITS = 2048
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 _XORS = (_SEEDS >> np.uint64(32)).astype(np.uint32)
@@ -43,14 +43,14 @@ def shingle_sets(hasher: WordHasher, texts: pa.Array) -> list[np.ndarray]:
 def minhashes(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of the set under each of the sample's hash functions."""
     high, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(high), 1024):
-        least = np.minimum(least, ((high[at:at + 1024, None] ^ _XORS) * _FACTORS).min(axis=0))
+    for at in range(0, len(high), 256):
+        least = np.minimum(least, ((high[at:at + 256, None] ^ _XORS) * _FACTORS).min(axis=0))
     return least
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One key per band for each row of samples."""
-    values = samples.astype(np.uint64).reshape(len(samples), BANDS, BAND_ROWS)
+    values = samples[:, :BANDS * BAND_ROWS].astype(np.uint64).reshape(len(samples), BANDS, BAND_ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
     for i in range(BAND_ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, i])
@@ -110,14 +110,14 @@ def _confirmed(percent: int):
     return confirm
 
 
-def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.25) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.075) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets are ``percent`` % alike.
 
     Texts are lower-cased (A-Z) and split at white space; their sets hold the
     distinct five-word shingles, and similarity is intersection over union.
     Documents with equal sets form one class, and classes are compared once:
 
-    1. 128 MinHash samples are cut into 32 bands.  Classes that share a band are
+    1. 128 of 512 MinHash samples are cut into 32 bands.  Classes that share a band are
        candidates; two sets at 85 % miss all bands once in 10^10 pairs.
     2. Each candidate is first compared with the first class of its band.
     3. Where a band still holds several components, its members outside the
@@ -125,7 +125,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.25
        link is lost, and a large group of near copies never meets itself in full.
 
     A comparison first counts the differing bits of the odd sketches, which
-    rejects pairs more than ``slack`` below the threshold, then uses full sets.
+    rejects pairs estimated more than ``slack`` below the threshold, then uses
+    full sets.  The estimate of a pair at 85 % strays so far 4 times in a million.
 
     Returns a row per input row: doc_id, n_shingles (size of the set),
     component_id (the smallest doc_id reachable) and kept (whether that is the
