@@ -33,6 +33,13 @@ def by_rarity(line: str, table: Column) -> Column:
         F.get(table, (h % COUNTERS + COUNTERS).cast("int")), 57).bitwiseOR(F.shiftrightunsigned(h, 7))))
 
 
+def parity(words: Column) -> Column:
+    """64 bits, of which every word flips one.  Two sets differ in at least as
+    many words as their bits do."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+
+
 def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataFrame:
     """Remove every line of ``documents`` (doc_id, text and any other columns)
     that is at least ``similarity`` alike to an earlier line of any document.
@@ -45,8 +52,8 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataF
 
     Lines with equal words form one class.  Classes are joined on their rarest
     words only: of n words, the first n - ceil(similarity * n) + 1 must meet.
-    Lengths and the places of the shared word rule out most pairs, and full sets
-    decide the rest.
+    Lengths, the places of the shared word and 64 parity bits of both sets rule
+    out most pairs, and full sets decide the rest.
 
     Returns the columns of ``documents`` with the remaining lines as text, and
     n_lines_removed.  Null texts stay null.  Rows that share a doc_id have no
@@ -62,22 +69,24 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataF
     found = saved(
         lines.withColumn("words", by_rarity("line", table)).select(
             "line_owner", "line_text_key", "number", F.xxhash64("words").alias("class"),
-            F.size("words").alias("n"), F.slice("words", F.lit(1), (F.size("words") - size("words") + 1).cast("int"))
+            F.size("words").alias("n"), parity(F.col("words")).alias("bits"), F.slice("words", F.lit(1), (F.size("words") - size("words") + 1).cast("int"))
             .alias("rarest"),
             (F.col("line_owner").cast("decimal(38,0)") * (1 << 31) + F.col("number")).cast("decimal(38,0)").alias("place")),
         "lines")
     firsts = found.groupBy("class").agg(F.min("place").alias("place"))
     classes = saved(found.join(firsts, ["class", "place"]).dropDuplicates(["class"]), "line-classes")
 
-    rare = classes.select("class", "n", F.posexplode("rarest").alias("at", "word"))
-    a, b = (rare.select("word", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "n", "at"))) for side in "ab")
+    rare = classes.select("class", "n", "bits", F.posexplode("rarest").alias("at", "word"))
+    a, b = (rare.select("word", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "n", "bits", "at"))) for side in "ab")
     # Shared words that are still possible after the places of this one.
     possible = 1 + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at")) - 1
     needed = similarity / (1 + similarity) * (F.col("a_n") + F.col("b_n")) - 1e-9
+    differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    close = differing <= (1 - similarity) / (1 + similarity) * (F.col("a_n") + F.col("b_n")) + 1e-9
     pairs = saved(
         a.join(b, (a.word == b.word) & ((F.col("a_n") < F.col("b_n"))
                                         | ((F.col("a_n") == F.col("b_n")) & (F.col("a_class") < F.col("b_class"))))
-               & (F.col("a_n") >= similarity * F.col("b_n") - 1e-9) & (possible >= needed))
+               & (F.col("a_n") >= similarity * F.col("b_n") - 1e-9) & (possible >= needed) & close)
         .select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct(), "line-pairs")
 
     wanted = classes.join(pairs.selectExpr("explode(array(a, b)) AS class").distinct(), "class").select(
