@@ -53,7 +53,7 @@ def combine_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -
             sides = [np.bincount(v, weight, 3) + 0.1 for v in patterns.T]
             chance.append(np.log(weight.sum() + 1) + sum(np.log(s / s.sum())[v] for s, v in zip(sides, patterns.T)))
         before, good = good, 1 / (1 + np.exp(np.clip(chance[0] - chance[1], -500, 500)))
-        if np.abs(good - before).max() < 1e-6:
+        if np.abs(good - before).max(initial=0) < 1e-6:
             break
     return good
 
