@@ -15,10 +15,10 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, Stri
 
 SPACE = " "
 
-# Accepted text shapes.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
-DECIMAL_TEXT = r"^-?\d+(\.\d+)?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+# Accepted text shapes, up to the very end: $ would let a final line break pass.
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"
+DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def col_of(c: Column | str) -> Column:

@@ -21,17 +21,24 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from ..contracts import ContractError
 from ..functions.text import parse_timestamp
 from ..sources.readers import ORDER_COL
 
 
-def latest_first_ordering(recency_col: str, other_cols: list[str]) -> list[Column]:
+def latest_first_ordering(recency_col: str, other_cols: list[str],
+                          kind: DataType = StringType()) -> list[Column]:
     """Sort key (ascending = preferred): latest recency first, NULL last, then the
-    other columns as text, NULL first."""
-    ts = parse_timestamp(recency_col)
-    return [ts.isNull().alias("_o_null"), (-F.unix_micros(ts)).alias("_o_ts")] + \
+    other columns as text, NULL first.  ``kind`` is the type of the recency
+    column: text and dates are read as timestamps, numbers are versions."""
+    if isinstance(kind, NumericType):
+        latest = F.col(recency_col)
+    else:
+        latest = F.unix_micros(parse_timestamp(recency_col) if isinstance(kind, StringType)
+                               else F.col(recency_col).cast("timestamp"))
+    return [latest.isNull().alias("_o_null"), (-latest).alias("_o_ts")] + \
         [F.col(c).cast("string").alias(f"_o_{i}") for i, c in enumerate(other_cols)]
 
 
@@ -45,12 +52,13 @@ def reduce_batch(batch: DataFrame, key: list[str], ordering: list[Column]) -> Da
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, key: list[str] | tuple[str, ...],
-                  ordering: list[Column] | None = None,
+                  ordering: list[Column] | None = None, recency: str = "updated_at",
                   keep_target: tuple[str, ...] = (ORDER_COL,)) -> DataFrame:
     """Return the stored table after the batch is upserted onto it.
 
     ``batch`` must have the target's columns.  Columns named in ``keep_target``
     keep the stored value on a match (the stored row's place in order).
+    Of several batch rows with one key, the latest by ``recency`` wins.
     """
     key = list(key)
     if not key:
@@ -61,8 +69,8 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: list[str] | tuple[st
     batch = batch.select(*target.columns)
     if ordering is None:
         other = [c for c in target.columns if c not in key and c not in keep_target]
-        ordering = latest_first_ordering("updated_at", other) \
-            if "updated_at" in target.columns else \
+        ordering = latest_first_ordering(recency, other, batch.schema[recency].dataType) \
+            if recency in target.columns else \
             [F.col(c).cast("string").alias(f"_o_{i}") for i, c in enumerate(other)]
     chosen = reduce_batch(batch, key, ordering)
     renamed = chosen.select(*[F.col(c).alias(f"_new_{c}") for c in chosen.columns],

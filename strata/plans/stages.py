@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from ..contracts import ContractError, DatasetContract, Registry
 from ..functions.text import parse_timestamp
@@ -67,7 +68,11 @@ def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
     mark_col = contract.incremental_column if contract.incremental else None
     stats_cols = [F.count(F.lit(1)).alias("n")]
     if mark_col and mark_col in frame.columns:
-        stats_cols.append(F.max(parse_timestamp(mark_col)).alias("mark"))
+        kind = frame.schema[mark_col].dataType
+        if isinstance(kind, StringType):
+            stats_cols.append(F.max(parse_timestamp(mark_col)).alias("mark"))
+        elif not isinstance(kind, NumericType):  # the load log keeps times only
+            stats_cols.append(F.max(F.col(mark_col).cast("timestamp")).alias("mark"))
 
     batch = add_lineage(frame, run_id, run_time)
     path = lake.new_bronze_version(contract.name, load_id)
@@ -76,7 +81,8 @@ def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
         # The batch feeds two branches of the upsert, so it is measured apart.
         stats = stats if stats is not None else frame.agg(*stats_cols).first().asDict()
         result = upsert_by_key(lake.bronze(spark, contract.name), batch,
-                               contract.primary_key)
+                               contract.primary_key,
+                               recency=contract.incremental_column or "updated_at")
         result.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         rows_read, rows_written = int(stats["n"]), int(obs.get["rows"])
     else:

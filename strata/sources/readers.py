@@ -138,7 +138,7 @@ def source_preview(spark: SparkSession, path: str, fmt: str = "parquet",
     every = ordered.select(F.lit(None).cast(entry).alias("p"), F.lit(1).alias("n"))
     names = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
     return (first.unionByName(every)
-            .agg(F.sum("n").cast("bigint").alias("row_count"),
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
                  F.sort_array(F.collect_list("p")).alias("p"))
             .select(names.alias("column_names"), F.lit(len(columns)).alias("column_count"),
                     F.col("row_count"),

@@ -47,3 +47,10 @@ def test_integers_from_sign_and_digits_only(spark):
 def test_surrogate_key_is_sha256_hex(spark):
     assert one_column(spark, ["C1"], surrogate_key) == [
         "ab861dc170dc2e43224e45278d3d31a675b9ebc34c9b0f48c066ca1eeaed8ee6"]
+
+
+def test_numbers_before_a_line_break_are_not_numbers(spark):
+    from strata.functions.text import parse_decimal
+    row = spark.createDataFrame([("12.50\n", "12.50")], "a string, b string").select(
+        parse_decimal("a").alias("a"), parse_decimal("b").alias("b")).first()
+    assert row.a is None and str(row.b) == "12.50"

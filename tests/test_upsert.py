@@ -73,3 +73,15 @@ def test_repeating_an_upsert_with_present_keys_changes_nothing(spark):
     batch = [("a", "z", "2024-01-05T00:00:00")]
     once = run(spark, target, batch)
     assert run(spark, once, batch) == once
+
+
+def test_latest_row_follows_the_declared_recency_column(spark):
+    stored = spark.createDataFrame([("a", "old", 1)], "k string, v string, version int")
+    batch = spark.createDataFrame([("a", "second", 2), ("a", "tenth", 10)], stored.schema)
+    assert upsert_by_key(stored, batch, ["k"], recency="version").collect() == [("a", "tenth", 10)]
+    kind = "k string, v string, modified_at timestamp"
+    times = [("a", "late", "2026-01-01 00:00:00.7"), ("a", "early", "2026-01-01 00:00:00.2")]
+    typed = spark.createDataFrame(times, "k string, v string, t string").selectExpr("k", "v", "timestamp(t) AS modified_at")
+    stored = spark.createDataFrame([("a", "old", None)], kind)
+    got = upsert_by_key(stored, typed, ["k"], recency="modified_at").collect()
+    assert [r.v for r in got] == ["late"]
