@@ -32,14 +32,25 @@ BATCH_COL = "batch_id"
 def change_stream(spark: SparkSession, landing: str, schema: StructType,
                   files_per_trigger: int = 1) -> DataFrame:
     """Stream of landed change rows with source file and record order."""
-    raw = (spark.readStream.schema(schema)
-           .option("maxFilesPerTrigger", files_per_trigger)
-           .option("recursiveFileLookup", "true")
-           .parquet(landing))
+    return _with_order(spark.readStream.schema(schema)
+                       .option("maxFilesPerTrigger", files_per_trigger)
+                       .option("recursiveFileLookup", "true")
+                       .parquet(landing))
+
+
+def _with_order(raw: DataFrame) -> DataFrame:
     return raw.select("*", F.col("_metadata.file_path").alias("_source_file"),
                       record_order(F.col(BATCH_COL), "parquet").alias(ORDER_COL))
 
 
+def landed(spark: SparkSession, landing: str, schema: StructType, batches: list[int]) -> DataFrame:
+    """All rows of the given change batches.  A batch may be landed as several
+    files, of which a micro-batch brings only some; its files must all be there
+    when the first is streamed."""
+    raw = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+    return _with_order(raw.where(F.col(BATCH_COL).isin(batches)))
+
+
 def _run(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
     query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -66,7 +77,7 @@ def stream_upserts(spark: SparkSession, lake: Lakehouse, contract: DatasetContra
                 continue
             if b < last:
                 raise RuntimeError(f"batch {b} arrived after batch {last}")
-            frame = df.where(F.col(BATCH_COL) == b).drop(BATCH_COL)
+            frame = landed(df.sparkSession, landing, schema, [b]).drop(BATCH_COL)
             load_bronze_frame(df.sparkSession, lake, contract, frame, b, run_id, run_time)
             last = b
     _run(change_stream(spark, landing, schema), checkpoint, handle)
@@ -228,6 +239,7 @@ def stream_validation(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
     batch) and write its valid and quarantined rows into the batch's own
     partition, so a replayed micro-batch overwrites rather than appends."""
     def handle(df: DataFrame, epoch: int) -> None:
+        df = landed(df.sparkSession, landing, schema, batches_in(df))
         tagged = tag_rows(normalize(df, contract), _per_batch(contract))
         out = tagged.select(
             *[c for c in df.columns if not c.startswith("_")],
