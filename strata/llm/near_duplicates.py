@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import slices
@@ -124,8 +124,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
        largest one are compared with all members of other components, so no
        link is lost, and a large group of near copies never meets itself in full.
 
-    A comparison first counts the differing bits of the odd sketches, which
-    rejects pairs estimated more than ``slack`` below the threshold, then uses
+    A comparison first looks at the sizes of the sets, then counts the differing
+    bits of the odd sketches, which rejects pairs estimated more than ``slack`` below the threshold, then uses
     full sets.  The estimate of a pair at 85 % strays so far 4 times in a million.
 
     Returns a row per input row: doc_id, n_shingles (size of the set),
@@ -139,12 +139,13 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
         _described, "row long, doc_id long, text_key long, node long, n_shingles long, "
                     "bands array<long>, sketch array<long>"), "sketches")
     firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
-    classes = saved(rows.join(firsts, ["node", "row"]).drop("row", "n_shingles"), "classes")
-    members = classes.select("node", F.explode("bands").alias("band"))
-    sketches = classes.select("node", "sketch")
+    classes = saved(rows.join(firsts, ["node", "row"]).drop("row"), "classes")
+    members = classes.select("node", F.posexplode("bands").alias("at", "band"))
+    sketches = classes.select("node", "n_shingles", "sketch")
     flips = sum(F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i]))
                 for i in range(SKETCH_BITS // 64))
-    alike = flips <= most_flips(percent / 100 - slack)
+    sizes = F.col("a_size"), F.col("b_size")
+    alike = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (flips <= most_flips(percent / 100 - slack))
 
     def links(pairs: DataFrame) -> DataFrame:
         """Of pairs of classes (a, b), those whose full sets are similar enough."""
@@ -159,7 +160,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
                      .mapInArrow(_confirmed(percent), "a long, b long"), "similar")
 
     def sketched(side: str) -> DataFrame:
-        return sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch"))
+        return sketches.select(F.col("node").alias(side), F.col("n_shingles").alias(f"{side}_size"),
+                               F.col("sketch").alias(f"{side}_sketch"))
 
     leaders = (members.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last"))
                .where("a < last").drop("last"))
@@ -168,18 +170,25 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     groups = saved(connected_components(found), "groups")
 
     labelled = members.join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
+        "at", "band", "node", F.coalesce("component", "node").alias("component"))
     largest = (labelled.groupBy("band", "component").agg(F.count("*").alias("held"))
                .groupBy("band").agg(F.max_by("component", "held").alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
-    split = saved(labelled.join(largest, "band").join(sketches, "node"), "split-bands")
-    strays = split.where("component != largest").select(
-        "band", F.col("node").alias("a"), F.col("component").alias("a_component"), F.col("sketch").alias("a_sketch"))
-    others = split.select("band", F.col("node").alias("b"), F.col("component").alias("b_component"),
-                          (F.col("component") == F.col("largest")).alias("b_largest"), F.col("sketch").alias("b_sketch"))
+    split = saved(labelled.join(largest, "band").join(classes.select("node", "n_shingles", "sketch", "bands"), "node"),
+                  "split-bands")
+
+    def member(side: str, *more: Column) -> DataFrame:
+        return split.select("band", *more, *(F.col(c).alias(f"{side}_{name}") for c, name in (
+            ("node", "node"), ("component", "component"), ("n_shingles", "size"), ("sketch", "sketch"), ("bands", "bands"))))
+
+    strays = member("a", F.col("at"), F.col("largest")).where("a_component != largest").drop("largest")
+    others = member("b", (F.col("component") == F.col("largest")).alias("b_largest"))
+    # A pair that shares several bands is taken in the first of them.
+    first_shared = F.coalesce(*(F.when(F.col("a_bands")[i] == F.col("b_bands")[i], F.lit(i)) for i in range(BANDS)))
     across = (strays.join(others, (strays.band == others.band) & (F.col("a_component") != F.col("b_component"))
-                          & (F.col("b_largest") | (F.col("a") < F.col("b"))) & alike)
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+                          & (F.col("b_largest") | (F.col("a_node") < F.col("b_node"))) & alike
+                          & (first_shared == F.col("at")))
+              .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")))
     more = links(across)
     if not more.isEmpty():
         groups = connected_components(found.unionAll(more))
