@@ -15,10 +15,10 @@ def tokens(line: str) -> Column:
     return F.array_distinct(F.array_remove(F.split(line, " "), ""))
 
 
-def rarity(lines: DataFrame) -> Column:
-    """A constant table: for each counter, the binary logarithm of the number of
-    lines that hold its words."""
-    counts = (lines.select(F.explode(tokens("line")).alias("word"))
+def rarity(documents: DataFrame) -> Column:
+    """A constant table: for each counter, the binary logarithm of how often its
+    words occur."""
+    counts = (documents.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word"))
               .groupBy((F.xxhash64("word") % COUNTERS).alias("counter")).agg(F.count("*").alias("n")).collect())
     table = ["0"] * (2 * COUNTERS)
     for row in counts:
@@ -50,10 +50,13 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataF
     A line counts as earlier even if it is removed itself.  Lines without words
     stay.
 
-    Lines with equal words form one class.  Classes are joined on their rarest
-    words only: of n words, the first n - ceil(similarity * n) + 1 must meet.
+    Lines with equal words form one class, of which only the first line can stay.
+    It goes if an earlier class is similar.  Classes meet on their rarest words
+    only: of n words, one of the first n - ceil(similarity * n) + 1 must be shared.
     Lengths, the places of the shared word and 64 parity bits of both sets rule
-    out most pairs, and full sets decide the rest.
+    out most pairs, and full sets decide the rest.  Each class is first compared
+    with the earliest class of each of its rare words, which settles most of a
+    large group of near copies; those still standing are compared with all others.
 
     Returns the columns of ``documents`` with the remaining lines as text, and
     n_lines_removed.  Null texts stay null.  Rows that share a doc_id have no
@@ -64,7 +67,7 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataF
                                    "line_text_key": F.xxhash64("text")})
     lines = keyed.select("line_owner", "line_text_key",
                          F.posexplode(F.split("text", "\n")).alias("number", "line")).where(r"line RLIKE '[^ ]'")
-    table = rarity(lines)
+    table = rarity(documents)
     size = lambda words: F.ceil(F.lit(similarity) * F.size(words) - 1e-9)
     found = saved(
         lines.withColumn("words", by_rarity("line", table)).select(
@@ -76,34 +79,45 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataF
     firsts = found.groupBy("class").agg(F.min("place").alias("place"))
     classes = saved(found.join(firsts, ["class", "place"]).dropDuplicates(["class"]), "line-classes")
 
-    rare = classes.select("class", "n", "bits", F.posexplode("rarest").alias("at", "word"))
-    a, b = (rare.select("word", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "n", "bits", "at"))) for side in "ab")
+    rare = classes.select("class", "place", "n", "bits", F.posexplode("rarest").alias("at", "word"))
+
+    def side(name: str, of: DataFrame) -> DataFrame:
+        return of.select(*(F.col(c).alias(f"{name}_{c}") for c in ("word", "class", "place", "n", "bits", "at")))
+
+    both = F.col("a_n") + F.col("b_n")
+    short, long = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
     # Shared words that are still possible after the places of this one.
-    possible = 1 + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at")) - 1
-    needed = similarity / (1 + similarity) * (F.col("a_n") + F.col("b_n")) - 1e-9
+    possible = F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
     differing = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
-    close = differing <= (1 - similarity) / (1 + similarity) * (F.col("a_n") + F.col("b_n")) + 1e-9
-    pairs = saved(
-        a.join(b, (a.word == b.word) & ((F.col("a_n") < F.col("b_n"))
-                                        | ((F.col("a_n") == F.col("b_n")) & (F.col("a_class") < F.col("b_class"))))
-               & (F.col("a_n") >= similarity * F.col("b_n") - 1e-9) & (possible >= needed) & close)
-        .select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct(), "line-pairs")
-
-    wanted = classes.join(pairs.selectExpr("explode(array(a, b)) AS class").distinct(), "class").select(
-        "class", "line_owner", "line_text_key", "number")
-    sets = (keyed.select("line_owner", "line_text_key", "text").join(wanted, ["line_owner", "line_text_key"])
-            .select("class", by_rarity(F.get(F.split("text", "\n"), F.col("number")), table).alias("words"))
-            .dropDuplicates(["class"]))
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    similar = (pairs.join(sets.select(F.col("class").alias("a"), F.col("words").alias("a_words")), "a")
-               .join(sets.select(F.col("class").alias("b"), F.col("words").alias("b_words")), "b")
-               .where(shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9).select("a", "b"))
-
-    places = classes.select("class", "place")
-    links = similar.unionAll(similar.select("b", "a"))
-    reached = links.join(places.withColumnRenamed("class", "b"), "b").select(F.col("a").alias("class"), "place")
-    earliest = places.unionAll(reached).groupBy("class").agg(F.min("place").alias("earliest"))
-    removed = (found.join(earliest, "class").where("place > earliest")
+    close = ((F.col("b_place") < F.col("a_place")) & (short >= similarity * long - 1e-9)
+             & (possible >= similarity / (1 + similarity) * both - 1e-9)
+             & (differing <= (1 - similarity) / (1 + similarity) * both + 1e-9))
+
+    def later_copies(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The classes of ``later`` that are similar to an earlier one."""
+        pairs = saved(side("a", later).join(side("b", earlier), (F.col("a_word") == F.col("b_word")) & close)
+                      .select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct(), "line-pairs")
+        wanted = (classes.join(pairs.selectExpr("explode(array(a, b)) AS class").distinct(), "class")
+                  .groupBy("line_owner", "line_text_key").agg(F.collect_list(F.struct("class", "number")).alias("wanted")))
+        # The text is split once for all its wanted lines.
+        chosen = F.transform(F.array(F.split("text", "\n")), lambda text: F.transform(
+            "wanted", lambda w: F.struct(w["class"].alias("class"), F.get(text, w["number"]).alias("line"))))[0]
+        sets = (keyed.select("line_owner", "line_text_key", "text").join(wanted, ["line_owner", "line_text_key"])
+                .select(F.inline(chosen)).dropDuplicates(["class"])
+                .select("class", by_rarity("line", table).alias("words")))
+        shared = F.size(F.array_intersect("a_words", "b_words"))
+        return saved(pairs.join(sets.select(F.col("class").alias("a"), F.col("words").alias("a_words")), "a")
+                     .join(sets.select(F.col("class").alias("b"), F.col("words").alias("b_words")), "b")
+                     .where(shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9)
+                     .select(F.col("a").alias("class")).distinct(), "later-copies")
+
+    earliest = rare.groupBy("word").agg(F.min("place").alias("place"))
+    settled = later_copies(rare, rare.join(earliest, ["word", "place"]))
+    more = later_copies(rare.join(settled, "class", "left_anti"), rare)
+    copies = settled.unionAll(more).withColumn("copy", F.lit(True))
+    removed = (found.select("class", "line_owner", "line_text_key", "number", "place")
+               .join(classes.select("class", F.col("place").alias("first")).join(copies, "class", "left"), "class")
+               .where("copy OR place > first")
                .groupBy("line_owner", "line_text_key").agg(F.collect_set("number").alias("removed_lines")))
     rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
     kept = [F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text")
