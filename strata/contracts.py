@@ -48,6 +48,7 @@ class DatasetContract:
     source_options: tuple[tuple[str, str], ...] = ()
     dedupe_columns: tuple[str, ...] = ()
     partition_columns: tuple[str, ...] = ()
+    schema: str | None = None  # column names and types of a CSV or JSON source
 
     def __post_init__(self) -> None:
         if not self.name:
@@ -55,9 +56,6 @@ class DatasetContract:
         if self.source_format.lower() not in SOURCE_FORMATS:
             raise ContractError(
                 f"dataset '{self.name}' has unsupported format '{self.source_format}'")
-        if self.incremental and not self.primary_key:
-            raise ContractError(
-                f"dataset '{self.name}' is loaded by upsert but declares no primary key")
 
     @property
     def casts(self) -> dict[str, str]:
@@ -125,6 +123,7 @@ def contract_from_mapping(spec: Mapping[str, Any]) -> DatasetContract:
         source_options=tuple(sorted(options.items())),
         dedupe_columns=tuple(dedupe.get("columns") or ()),
         partition_columns=tuple(spec.get("partition_columns") or ()),
+        schema=source.get("schema"),
     )
 
 
@@ -174,6 +173,9 @@ class Registry:
 SHOP_CONTRACTS = Registry((
     DatasetContract(
         name="customers",
+        schema="customer_id string, first_name string, last_name string, email string, "
+               "city string, state string, country string, signup_date string, "
+               "updated_at string",
         required_columns=("customer_id", "email", "signup_date", "updated_at"),
         primary_key=("customer_id",),
         type_casts=(("signup_date", "timestamp"), ("updated_at", "timestamp")),
@@ -183,6 +185,9 @@ SHOP_CONTRACTS = Registry((
     ),
     DatasetContract(
         name="products",
+        schema="product_id string, product_name string, category string, price string, "
+               "created_at string, updated_at string, "
+               "attributes struct<color: string, weight_kg: double>, tags array<string>",
         required_columns=("product_id", "product_name", "category", "price", "updated_at"),
         primary_key=("product_id",),
         type_casts=(("price", "decimal(12,2)"), ("created_at", "timestamp"),
@@ -193,6 +198,8 @@ SHOP_CONTRACTS = Registry((
     ),
     DatasetContract(
         name="orders",
+        schema="order_id string, customer_id string, order_timestamp string, "
+               "status string, order_total string, updated_at string",
         required_columns=("order_id", "customer_id", "order_timestamp", "order_total",
                           "updated_at"),
         primary_key=("order_id",),
@@ -205,6 +212,8 @@ SHOP_CONTRACTS = Registry((
     ),
     DatasetContract(
         name="order_items",
+        schema="order_item_id string, order_id string, product_id string, "
+               "quantity string, unit_price string, line_total string",
         required_columns=("order_item_id", "order_id", "product_id", "quantity",
                           "unit_price", "line_total"),
         primary_key=("order_item_id",),
@@ -217,6 +226,8 @@ SHOP_CONTRACTS = Registry((
     ),
     DatasetContract(
         name="payments",
+        schema="payment_id string, order_id string, payment_method string, "
+               "payment_status string, amount double, payment_timestamp timestamp",
         required_columns=("payment_id", "order_id", "payment_method", "payment_status",
                           "amount"),
         primary_key=("payment_id",),

@@ -38,27 +38,22 @@ def check_columns(df: DataFrame, contract: DatasetContract) -> None:
             f"dataset '{contract.name}' is missing configured columns: {', '.join(missing)}")
 
 
-ROW_BITS = 31
-
-
 def with_sequence(df: DataFrame, order_col: str = ORDER_COL, seq: str = "_seq") -> DataFrame:
     """Add a bigint that sorts like the (load, file, row) record order.
 
-    Files are ranked once (one row per (load, file), a table as small as the
-    file listing) and the rank is joined back; the row position fills the low
-    bits.  A minimum over a bigint is a hash aggregate, where a minimum over
-    the struct would sort every row."""
+    Every file starts where the one before it ends, so the sequence numbers rows
+    across files.  The starts are a table of one row per scanned file or split,
+    no longer than the list of splits that plans the scan, so it is broadcast
+    and no row is shuffled by file.  A minimum over a bigint is a hash
+    aggregate, where a minimum over the struct would sort every row."""
     o = F.col(order_col)
-    files = df.select(o["load"].alias("_l"), o["file"].alias("_f")).distinct()
-    ranked = files.withColumn("_rank", F.dense_rank().over(Window.orderBy("_l", "_f"))
-                              .cast("bigint"))
-    joined = df.join(ranked, (o["load"].eqNullSafe(F.col("_l")))
-                     & (o["file"].eqNullSafe(F.col("_f"))))
-    row = o["row"]
-    too_big = F.raise_error(F.lit(f"row position beyond 2^{ROW_BITS} within one file"))
-    value = F.when(row < F.lit(1 << ROW_BITS),
-                   F.col("_rank") * F.lit(1 << ROW_BITS) + row).otherwise(too_big.cast("bigint"))
-    return joined.withColumn(seq, value).drop("_l", "_f", "_rank")
+    files = df.groupBy(o["load"].alias("_l"), o["file"].alias("_f")).agg(
+        (F.max(o["row"]) + 1).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_l", "_f")) - F.col("_rows")
+    starts = files.select("_l", "_f", before.alias("_start"))
+    joined = df.join(F.broadcast(starts), o["load"].eqNullSafe(F.col("_l"))
+                     & o["file"].eqNullSafe(F.col("_f")))
+    return joined.withColumn(seq, F.col("_start") + o["row"]).drop("_l", "_f", "_start")
 
 
 def first_row_flags(df: DataFrame, key: tuple[str, ...], order_col: str = ORDER_COL,
@@ -114,15 +109,6 @@ def failed_rule(tags: Column | str = TAGS_COL) -> Column:
     return F.array_join(F.col(tags) if isinstance(tags, str) else tags, ";")
 
 
-def valid_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.size(TAGS_COL) == 0).drop(TAGS_COL)
-
-
-def invalid_rows(tagged: DataFrame) -> DataFrame:
-    return (tagged.where(F.size(TAGS_COL) > 0)
-            .withColumn("failed_rule", failed_rule()).drop(TAGS_COL))
-
-
 def _has_prefix(prefixes: tuple[str, ...]) -> Column:
     return F.exists(TAGS_COL, lambda t: reduce(lambda a, b: a | b,
                                                [t.startswith(p) for p in prefixes]))

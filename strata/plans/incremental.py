@@ -75,7 +75,8 @@ def stage_uncommitted_batch(spark: SparkSession, lake: Lakehouse, contract: Data
     from .stages import add_lineage
     frame = changes.where(F.col(BATCH_COL) == batch).drop(BATCH_COL)
     result = upsert_by_key(lake.bronze(spark, contract.name),
-                           add_lineage(frame, run_id, run_time), contract.primary_key)
+                           add_lineage(frame, run_id, run_time), contract.primary_key,
+                           recency=contract.incremental_column or "updated_at")
     path = lake.new_bronze_version(contract.name, batch)
     result.write.parquet(path)
     return path
@@ -93,7 +94,7 @@ def watermark_state(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 def rows_past_mark(changes: DataFrame, mark: datetime | None,
                    column: str = "updated_at") -> DataFrame:
     """Change rows whose time is strictly after the mark; unreadable times are
-    left out.  The mark is a literal, so the filter reaches the scan."""
+    left out."""
     ts = parse_timestamp(column)
     return changes.where(ts.isNotNull() & (ts > F.lit(mark).cast("timestamp")))
 

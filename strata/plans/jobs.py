@@ -85,9 +85,11 @@ def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- gold --------------------------------------------------------------------------
 
 def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the five gold tables from silver; one row per table with its size."""
+    """Rebuild the five gold tables from silver and register them by name in the
+    caller's session; one row per table with its size."""
     run = ShopRun(spark, source_dir, "gold")
     run.gold()
+    stages.expose_gold(spark, run.lake)
     rows = [(name, count) for name, count in run.gold_counts.items()]
     return run.frame(rows, "table_name string, row_count bigint")
 
@@ -508,11 +510,18 @@ def dedupe_on_columns(spark: SparkSession, source_dir: str,
 
 def partitioned_silver_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders written partitioned by order date; rows per partition, read
-    back from the written table."""
+    back from the written table.  The newest date is also read on its own, as a
+    date-bounded reader does, and must hold the same rows."""
     run, s = _silver(spark, source_dir, "partitioned", ["orders"])
     path = run.lake.path("partitioned", "orders")
     layout.write_by_date(s["orders"], "order_timestamp", "order_date", path)
-    return layout.rows_per_partition(run.spark, path, "order_date")
+    counts = layout.rows_per_partition(run.spark, path, "order_date")
+    newest = counts.where("order_date IS NOT NULL").orderBy(F.desc("order_date")).first()
+    if newest is not None:
+        alone = layout.read_dates(run.spark, path, "order_date", str(newest["order_date"])).count()
+        if alone != newest["rows"]:
+            raise RuntimeError(f"{newest['order_date']} holds {newest['rows']} rows, but {alone} were read")
+    return counts
 
 
 def source_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -535,6 +544,7 @@ def medallion_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
     its own session and recorded; returns this run's stage records."""
     run = ShopRun(spark, source_dir, "medallion")
     stages.run_medallion(run.spark, run.lake, run.registry, run.run_id, run.run_time)
+    stages.expose_gold(spark, run.lake)
     return run.lake.run_history(run.spark).where(F.col("pipeline_run_id") == run.run_id) \
         .orderBy("started_at").select("stage", "status", "pipeline_run_id", "started_at",
                                       "finished_at", "duration_seconds")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def write_by_date(df: DataFrame, ts_col: str, date_col: str, path: str) -> None:
     """Write ``df`` partitioned by the calendar date of ``ts_col`` (never by the
     raw timestamp, which would make one folder per instant).  Rows are
-    clustered by date first so each task writes few files; a rerun replaces
-    the table."""
+    gathered by date first so each task writes few files; adaptive execution
+    splits a date that is too large for one task.  A rerun replaces the table."""
     dated = df.withColumn(date_col, F.to_date(ts_col))
-    dated.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    dated.hint("rebalance", F.col(date_col)).write.mode("overwrite").partitionBy(date_col).parquet(path)
 
 
 def read_dates(spark: SparkSession, path: str, date_col: str, first: str,

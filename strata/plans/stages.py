@@ -227,7 +227,7 @@ def run_stage(spark: SparkSession, lake: Lakehouse, run_id: str, stage: str,
         result = work(session)
     except BaseException as exc:
         lake.append_run_record(spark, run_id, stage, "FAILED", started,
-                               datetime.now(timezone.utc), f"{type(exc).__name__}: {exc}"[:2000])
+                               datetime.now(timezone.utc), f"{type(exc).__name__}: {exc}")
         raise
     finally:
         for view in session.catalog.listTables():
@@ -256,6 +256,7 @@ def run_medallion(spark: SparkSession, lake: Lakehouse, registry: Registry,
     if stage in ("gold", "all"):
         results["gold"] = run_stage(spark, lake, run_id, "gold",
                                     lambda s: build_gold_and_reports(s, lake))
+        expose_gold(spark, lake)  # the stage's own session took its views with it
     return results
 
 

@@ -17,15 +17,8 @@ from ..contracts import ContractError, DatasetContract
 
 ORDER_COL = "_record_order"
 
-# Declared all-text schemas of the shop extracts as they arrive in CSV or JSON.
-CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "email", "city", "state",
-                    "country", "signup_date", "updated_at")
 ORDER_COLUMNS = ("order_id", "customer_id", "order_timestamp", "status", "order_total",
                  "updated_at")
-ORDER_ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "unit_price",
-                      "line_total")
-PAYMENT_COLUMNS = ("payment_id", "order_id", "payment_method", "payment_status", "amount",
-                   "payment_timestamp")
 
 
 def text_schema(columns: tuple[str, ...]) -> StructType:
@@ -46,14 +39,6 @@ PRODUCT_SCHEMA = StructType([
     StructField("tags", ArrayType(StringType())),
 ])
 
-DECLARED_SCHEMAS = {
-    "customers": text_schema(CUSTOMER_COLUMNS),
-    "orders": text_schema(ORDER_COLUMNS),
-    "order_items": text_schema(ORDER_ITEM_COLUMNS),
-    "payments": text_schema(PAYMENT_COLUMNS),
-    "products": PRODUCT_SCHEMA,
-}
-
 
 def record_order(load: int | Column, fmt: str) -> Column:
     """Struct (load, file, position) giving each row's place in its source."""
@@ -63,15 +48,17 @@ def record_order(load: int | Column, fmt: str) -> Column:
         file_key = F.col("_metadata.file_path")
     else:
         # Splits of one file are read in order; the split start and the
-        # increasing id within the task order the rows of each file.
-        position = F.monotonically_increasing_id()
+        # row's number within the task order the rows of each file.  The id holds
+        # the task's number above its lowest 33 bits.
+        position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         file_key = F.format_string("%s#%020d", F.col("_metadata.file_path"),
                                    F.col("_metadata.file_block_start"))
     return F.struct(load_col.cast("bigint").alias("load"), file_key.alias("file"),
                     position.cast("bigint").alias("row"))
 
 
-def read_source(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None,
+def read_source(spark: SparkSession, path: str, fmt: str,
+                schema: StructType | str | None = None,
                 options: dict[str, str] | None = None) -> DataFrame:
     """Scan one source by format.  JSON takes ``multiLine=true`` for files that
     hold one indented array; CSV always reads a header line."""
@@ -104,13 +91,14 @@ def scan_with_lineage_columns(df: DataFrame, load: int | Column, fmt: str) -> Da
 
 
 def read_contract_source(spark: SparkSession, contract: DatasetContract, load: int = 0,
-                         schema: StructType | None = None) -> DataFrame:
-    """Scan a contract's source with its declared schema when one is known."""
+                         schema: StructType | str | None = None) -> DataFrame:
+    """Scan a contract's source.  Text formats are read with the schema that the
+    contract declares, or an inferred one; Parquet files bring their own."""
     if not contract.source_path:
         raise ContractError(f"dataset '{contract.name}' has no source path")
     fmt = contract.source_format.lower()
     if schema is None and fmt != "parquet":
-        schema = DECLARED_SCHEMAS.get(contract.name)
+        schema = contract.schema
     df = read_source(spark, contract.source_path, fmt, schema, contract.options)
     return scan_with_lineage_columns(df, load, fmt)
 

@@ -1,9 +1,9 @@
 """Structured Streaming over landed change batches.
 
-Each change batch lands as one Parquet file in a folder, in batch order (a
-batch split over several files would be upserted in parts, which is not the
-same as one upsert).  Streams read the folder with ``maxFilesPerTrigger`` so
-each micro-batch is one landed batch, and run until the folder is drained
+Change batches land as Parquet files in a folder, in batch order.  Streams read
+the folder file by file.  Where a batch only counts as a whole (upserts,
+validation, watermarks), its first file brings in all its files, which must
+have landed by then, and the later ones change nothing.  Streams run until the folder is drained
 (``availableNow``).  Progress lives in the stream checkpoint; writes made by
 ``foreachBatch`` are idempotent (a replayed micro-batch finds its batch
 already committed, or overwrites its own partition), so a restart from the
@@ -196,22 +196,27 @@ def stream_daily_changes(spark: SparkSession, lake: Lakehouse, landing: str,
                          schema: StructType, checkpoint: str, delay_days: int = 7,
                          run_id: str = "") -> None:
     """Count change rows per event day, dropping rows that arrive more than
-    ``delay_days`` behind the largest event time of earlier micro-batches.
+    ``delay_days`` behind the largest event time of earlier change batches.
 
-    The watermark is applied per micro-batch rather than by a stateful
+    The watermark is applied per change batch rather than by a stateful
     aggregation: in update mode a late row for an already evicted day window
     would re-create that window with a fresh count instead of being dropped.
     The largest event time so far is kept in a one-row table, the day counts
     in a table with one row per day; both become current in one commit keyed
-    by the micro-batch epoch, so a replay changes nothing."""
+    by the change batch.  A batch landed as several files is counted whole when
+    its first file arrives, so later files and replays change nothing."""
     counts = VersionedTable(lake, "daily_changes")
     latest = VersionedTable(lake, "daily_changes_max")
 
     def handle(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
-        if epoch in set(lake.committed_loads(s, counts.name)):
-            return
-        times = df.select(parse_timestamp("updated_at").alias("t")) \
+        for b in batches_in(df):
+            if b not in lake.committed_loads(s, counts.name):
+                count(landed(s, landing, schema, [b]), b)
+
+    def count(changes: DataFrame, batch: int) -> None:
+        s = changes.sparkSession
+        times = changes.select(parse_timestamp("updated_at").alias("t")) \
             .where(F.col("t").isNotNull())
         seen = latest.read(s, "max_time timestamp").agg(F.max("max_time")).first()[0]
         kept = times if seen is None else times.where(
@@ -222,9 +227,9 @@ def stream_daily_changes(spark: SparkSession, lake: Lakehouse, landing: str,
             .groupBy("day").agg(F.sum("changes").cast("bigint").alias("changes"))
         batch_max = times.agg(F.max("t")).first()[0]
         new_max = max([t for t in (seen, batch_max) if t is not None], default=None)
-        written = [(counts.name, epoch, counts.write(merged, epoch)),
-                   (latest.name, epoch, latest.write(
-                       s.createDataFrame([(new_max,)], "max_time timestamp"), epoch))]
+        written = [(counts.name, batch, counts.write(merged, batch)),
+                   (latest.name, batch, latest.write(
+                       s.createDataFrame([(new_max,)], "max_time timestamp"), batch))]
         lake.commit_versions(s, written, run_id)
 
     _run(change_stream(spark, landing, schema), checkpoint, handle)

@@ -72,9 +72,10 @@ def test_partitioned_write_prunes_dates(spark, sample_dir):
     path = run.lake.path("partitioned", "orders")
     layout.write_by_date(orders, "order_timestamp", "order_date", path)
     one = layout.read_dates(run.spark, path, "order_date", "2024-03-01")
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
-    assert one.count() == orders.where(F.to_date("order_timestamp") == "2024-03-01").count()
+    found = one.collect()
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1
+    assert len(found) == orders.where(F.to_date("order_timestamp") == "2024-03-01").count()
     counts = layout.rows_per_partition(run.spark, path, "order_date")
     assert counts.agg(F.sum("rows")).first()[0] == orders.count()
 
