@@ -20,6 +20,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
 SAMPLES = 512  # the first of them make up the bands
 SKETCH_BITS = 2048
+SET_BITS = 512  # parities of the whole set
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 _XORS = (_SEEDS >> np.uint64(32)).astype(np.uint32)
@@ -65,6 +66,18 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(samples), SKETCH_BITS // 64)
 
 
+def set_parities(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle of the set flips one bit.  Two sets differ
+    in at least as many shingles as their bitmaps do in bits."""
+    odd = np.bincount((shingles % np.uint64(SET_BITS)).astype(np.int64), minlength=SET_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def differing_bits(a: str, b: str, bits: int) -> Column:
+    """In how many places two bitmaps, held as arrays of longs, differ."""
+    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(bits // 64))
+
+
 def most_flips(similarity: float) -> int:
     """Bits that differ between two sketches at an estimated similarity.
 
@@ -85,8 +98,9 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [rows, batch["doc_id"], batch["text_key"], pa.array(nodes, pa.int64()),
              pa.array([len(s) for s in sets], pa.int64()),
              pa.array(list(band_keys(samples).view(np.int64)), pa.list_(pa.int64())),
-             pa.array(list(odd_sketches(samples)), pa.list_(pa.int64()))],
-            ["row", "doc_id", "text_key", "node", "n_shingles", "bands", "sketch"])
+             pa.array(list(odd_sketches(samples)), pa.list_(pa.int64())),
+             pa.array([set_parities(s) for s in sets], pa.list_(pa.int64()))],
+            ["row", "doc_id", "text_key", "node", "n_shingles", "bands", "sketch", "parities"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +138,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
        largest one are compared with all members of other components, so no
        link is lost, and a large group of near copies never meets itself in full.
 
-    A comparison first looks at the sizes of the sets, then counts the differing
-    bits of the odd sketches, which rejects pairs estimated more than ``slack`` below the threshold, then uses
-    full sets.  The estimate of a pair at 85 % strays so far 4 times in a million.
+    A comparison first looks at the sizes of the sets and at a bitmap of parities of all
+    their shingles, which never rejects a similar pair and settles most short texts.  Then it
+    counts the differing bits of the odd sketches, which rejects pairs estimated more than
+    ``slack`` below the threshold, then uses full sets.  The estimate of a pair at 85 % strays
+    so far 4 times in a million.
 
     Returns a row per input row: doc_id, n_shingles (size of the set),
     component_id (the smallest doc_id reachable) and kept (whether that is the
@@ -137,15 +153,14 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     keyed = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     rows = saved(keyed.mapInArrow(
         _described, "row long, doc_id long, text_key long, node long, n_shingles long, "
-                    "bands array<long>, sketch array<long>"), "sketches")
+                    "bands array<long>, sketch array<long>, parities array<long>"), "sketches")
     firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
     classes = saved(rows.join(firsts, ["node", "row"]).drop("row"), "classes")
     members = classes.select("node", F.posexplode("bands").alias("at", "band"))
-    sketches = classes.select("node", "n_shingles", "sketch")
-    flips = sum(F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i]))
-                for i in range(SKETCH_BITS // 64))
     sizes = F.col("a_size"), F.col("b_size")
-    alike = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (flips <= most_flips(percent / 100 - slack))
+    alike = ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+             & ((100 + percent) * differing_bits("a_parities", "b_parities", SET_BITS) <= (100 - percent) * sum(sizes))
+             & (differing_bits("a_sketch", "b_sketch", SKETCH_BITS) <= most_flips(percent / 100 - slack)))
 
     def links(pairs: DataFrame) -> DataFrame:
         """Of pairs of classes (a, b), those whose full sets are similar enough."""
@@ -160,8 +175,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
                      .mapInArrow(_confirmed(percent), "a long, b long"), "similar")
 
     def sketched(side: str) -> DataFrame:
-        return sketches.select(F.col("node").alias(side), F.col("n_shingles").alias(f"{side}_size"),
-                               F.col("sketch").alias(f"{side}_sketch"))
+        return classes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"{side}_size"),
+                              F.col("sketch").alias(f"{side}_sketch"), F.col("parities").alias(f"{side}_parities"))
 
     leaders = (members.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last"))
                .where("a < last").drop("last"))
@@ -174,12 +189,13 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     largest = (labelled.groupBy("band", "component").agg(F.count("*").alias("held"))
                .groupBy("band").agg(F.max_by("component", "held").alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
-    split = saved(labelled.join(largest, "band").join(classes.select("node", "n_shingles", "sketch", "bands"), "node"),
+    split = saved(labelled.join(largest, "band").join(classes.select("node", "n_shingles", "sketch", "parities", "bands"), "node"),
                   "split-bands")
 
     def member(side: str, *more: Column) -> DataFrame:
         return split.select("band", *more, *(F.col(c).alias(f"{side}_{name}") for c, name in (
-            ("node", "node"), ("component", "component"), ("n_shingles", "size"), ("sketch", "sketch"), ("bands", "bands"))))
+            ("node", "node"), ("component", "component"), ("n_shingles", "size"), ("sketch", "sketch"),
+            ("parities", "parities"), ("bands", "bands"))))
 
     strays = member("a", F.col("at"), F.col("largest")).where("a_component != largest").drop("largest")
     others = member("b", (F.col("component") == F.col("largest")).alias("b_largest"))
