@@ -35,9 +35,10 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-    Rows repeated with the same id and text are kept once."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    """Keep the document with the smallest id of each group of near copies, which
+    are 80 % alike or more.  Rows repeated with the same id and text are kept once."""
+    groups = near_duplicates.near_duplicates(docs, percent=80, slack=0.09)
+    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi").dropDuplicates(["doc_id", "text"])
 
 

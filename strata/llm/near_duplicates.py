@@ -132,7 +132,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     Documents with equal sets form one class, and classes are compared once:
 
     1. 128 of 512 MinHash samples are cut into 32 bands.  Classes that share a band are
-       candidates; two sets at 85 % miss all bands once in 10^10 pairs.
+       candidates; two sets at 85 % miss all bands once in 10^10 pairs, at 80 % once in 10^7.
     2. Each candidate is first compared with the first class of its band.
     3. Where a band still holds several components, its members outside the
        largest one are compared with all members of other components, so no
@@ -142,7 +142,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     their shingles, which never rejects a similar pair and settles most short texts.  Then it
     counts the differing bits of the odd sketches, which rejects pairs estimated more than
     ``slack`` below the threshold, then uses full sets.  The estimate of a pair at 85 % strays
-    so far 4 times in a million.
+    so far 12 times in a million.  Estimates at lower thresholds stray further: 80 % needs a
+    slack of 0.09, which a pair exceeds 7 times in a million.
 
     Returns a row per input row: doc_id, n_shingles (size of the set),
     component_id (the smallest doc_id reachable) and kept (whether that is the

@@ -10,6 +10,7 @@ import zlib
 import pytest
 import tokenizers
 
+import corpus_pipeline
 from strata.llm import (decontamination, divergence, grammar, line_duplicates, near_duplicates, packing,
                         recompression, sharding, snapshots, weak_labels)
 
@@ -89,6 +90,14 @@ def test_near_duplicates_equal_brute_force(docs, rows):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_the_pipeline_drops_copies_that_are_80_percent_alike(spark):
+    words = [f"w{i}" for i in range(200)]
+    ending = lambda n: " ".join(words[:-n] + [f"new{n}x{i}" for i in range(n)])
+    # Of 196 shingles each, 177 are shared (82 %) and 172 (78 %).
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, ending(19)), (3, ending(24))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()) == [1, 3]
+
+
 def test_repeated_passages_equal_brute_force(docs, rows):
     seen, expected = set(), {}
     for i, text in distinct(rows).items():
