@@ -8,15 +8,19 @@ import numpy as np
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in sorted order, by prefix doubling.
 
-    ``symbols`` are below 2^21 and no suffix is the prefix of another, which a
-    separator of its own after every document ensures.  After the first sort,
-    only positions whose order is still open are sorted again.
+    ``symbols`` are below 2^31 and no suffix is the prefix of another, which a
+    separator of its own after every document ensures.  The first sort compares
+    as many symbols as fit into one number: three below 2^21, otherwise two.
+    After it, only positions whose order is still open are sorted again.
     """
     n = len(symbols)
     padded = np.concatenate([symbols, np.zeros(2, symbols.dtype)]).astype(np.int64)
-    key = (padded[:-2] << 42) | (padded[1:-1] << 21) | padded[2:]
+    if symbols.max(initial=0) < 1 << 21:
+        key, compared = (padded[:-2] << 42) | (padded[1:-1] << 21) | padded[2:], 3
+    else:
+        key, compared = (padded[:-2] << 31) | padded[1:-1], 2
     order = np.argsort(key)
-    rank, slots, compared = np.zeros(n + 1, np.int64), np.arange(n), 3
+    rank, slots = np.zeros(n + 1, np.int64), np.arange(n)
     part, key = order, key[order]
     while True:
         new = np.append(True, key[1:] != key[:-1])

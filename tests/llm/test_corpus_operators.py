@@ -7,12 +7,14 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tokenizers
 
 import corpus_pipeline
 from strata.llm import (decontamination, divergence, grammar, line_duplicates, near_duplicates, packing,
                         recompression, sharding, snapshots, weak_labels)
+from strata.llm.phrase_index import suffix_order
 
 SCHEMA = "doc_id long, text string, lang string, n_words string"
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -77,6 +79,13 @@ def test_benchmark_passages_are_found_and_cut(spark, docs, rows):
     assert " ".join(passage) not in one[8].text and one[0].text == rows[0][1] and one[3].text is None
 
 
+@pytest.mark.parametrize("largest", [5, 2**21 - 1, 2**21, 2**31 - 1])
+def test_suffixes_are_sorted_whatever_the_size_of_the_vocabulary(largest):
+    rng = random.Random(3)
+    symbols = [rng.choice([2, 3, largest // 2, largest - 1, largest]) for _ in range(500)] + [1]
+    assert suffix_order(np.array(symbols)).tolist() == sorted(range(501), key=lambda i: symbols[i:])
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets, group = {}, {}
     for i, text in distinct(rows).items():
