@@ -19,14 +19,14 @@ BLOCKS = ("part int, start long, doc_ids array<long>, symbol_ends array<long>, t
           "symbols binary, rules binary, expansion_lengths binary, first_rule long")
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 8, least: int = 16
-             ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def compress(ids: np.ndarray, ends: np.ndarray, least: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Replace frequent pairs of ids by new symbols, round after round.
 
     Each round counts all adjacent pairs within documents (``ends`` are their
     end positions) and replaces those found ``least`` times or more.  Where two
     such pairs overlap, the more frequent one is taken.  Rounds end when no pair
-    is frequent, or after ``rounds``.
+    is frequent.  A rule is stored as three numbers and each replacement saves
+    one, so a rule pays from four replacements on.
 
     Returns the symbols, the documents' ends among them, the rules (two symbols
     each) and the number of the first rule's symbol.
@@ -34,12 +34,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 8, least: int = 16
     first = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)]
     made = first
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         inner = np.ones(len(pairs), bool)
         inner[ends[(ends > 0) & (ends <= len(pairs))] - 1] = False
+        # Equal pairs overlap only in runs of one id, where every other one counts.
+        twin, place = inner & (symbols[:-1] == symbols[1:]), np.arange(len(pairs))
+        begin = np.maximum.accumulate(np.where(twin & ~np.append(False, twin[:-1]), place, 0))
+        inner &= ~(twin & ((place - begin) & 1 == 1))
         ordered = np.sort(pairs[inner])
         starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, int)
         counts = np.diff(np.append(starts, len(ordered)))
@@ -48,13 +50,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 8, least: int = 16
             break
         at = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
         found = inner & (frequent[at] == pairs)
-        # Of two overlapping pairs, the one with the higher rank is replaced;
-        # equal pairs overlap only in runs of one id, where every other one is.
+        # Of two overlapping pairs, the one with the higher rank is replaced.
         rank = np.empty(len(frequent), np.int64)
         rank[np.argsort(often, kind="stable")] = np.arange(1, len(frequent) + 1)
-        weight = np.where(found, 2 * rank[at] + (np.arange(len(pairs)) & 1), 0)
+        weight = np.where(found, rank[at], 0)
         padded = np.concatenate([[0], weight, [0]])
         take = np.flatnonzero(found & (weight > padded[:-2]) & (weight > padded[2:]))
+        # Pairs that lost too many places to others are counted again in the next round.
+        take = take[np.bincount(at[take], minlength=len(frequent))[at[take]] >= least]
         used, number = np.unique(at[take], return_inverse=True)
         rules.append(np.stack([frequent[used] >> 32, frequent[used] & 0xFFFFFFFF], 1))
         symbols[take] = made + number

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -166,6 +167,19 @@ def test_token_files_round_trip(spark, docs, rows, tokenizer_path):
         start += len(ids)
 
 
+def test_pairs_are_replaced_until_no_rule_pays():
+    rng = np.random.default_rng(4)
+    copied = rng.integers(0, 9000, 3000)
+    docs = [np.concatenate([copied, rng.integers(0, 9000, 50)]) for _ in range(6)] + [np.full(999, 7), copied[:1]]
+    ids, ends = np.concatenate(docs).astype(np.uint32), np.cumsum([len(d) for d in docs])
+    symbols, symbol_ends, rules, first = grammar.compress(ids, ends)
+    assert (grammar.expand(symbols, rules, first) == ids).all()
+    left = Counter()
+    for doc in np.split(symbols.tolist(), symbol_ends[:-1]):
+        left.update(set(zip(doc[:-1].tolist(), doc[1:].tolist())))
+    assert max(left.values()) < 4 and len(symbols) + 3 * len(rules) < len(ids) * 0.6
+
+
 def test_packing_fills_sequences_without_gaps(docs, rows, tokenizer_path):
     got = packing.pack_documents(docs, tokenizer_path, sequence_length=128).collect()
     places, tokens = {}, 0
