@@ -132,15 +132,19 @@ BLOCK_SCHEMA = pa.schema([
     ("rules", pa.binary()), ("expansion_lengths", pa.binary()), ("first_rule", pa.int64())])
 
 
+def _part_starts(blocks: DataFrame) -> DataFrame:
+    """One row per written partition; each starts where the ones before it end."""
+    parts = blocks.groupBy("part").agg(F.max(F.col("start") + F.element_at("token_ends", -1)).alias("tokens"))
+    return parts.selectExpr("part", "sum(tokens) OVER (ORDER BY part) - tokens AS before")
+
+
 def read_token_files(spark, path: str) -> DataFrame:
     """Decode the documents of ``write_token_files``: a row per document with
     its id, the number of ids in all documents before it, its number of ids with
     the end id, the ids themselves and their CRC-32 as little-endian 32-bit
     integers."""
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    # One row per written partition; each starts where the ones before it end.
-    parts = blocks.groupBy("part").agg(F.max(F.col("start") + F.element_at("token_ends", -1)).alias("tokens"))
-    starts = parts.selectExpr("part", "sum(tokens) OVER (ORDER BY part) - tokens AS before")
+    starts = _part_starts(blocks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,6 +166,43 @@ def read_token_files(spark, path: str) -> DataFrame:
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32", "ids")
 
 
+def read_token_range(spark, path: str, begin: int = 0, end: int = 1 << 62,
+                     doc_ids: list[int] | None = None) -> DataFrame:
+    """Decode only the ids at positions ``begin`` to ``end`` (exclusive) of all
+    documents of ``write_token_files`` in turn, and with ``doc_ids`` only those
+    of these documents.  Nothing but the symbols that hold them is expanded.
+
+    Returns a row per document with ids there: doc_id, start (position of the
+    first id returned), n_tokens and the ids."""
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    placed = (blocks.join(_part_starts(blocks), "part").withColumn("start", F.col("before") + F.col("start"))
+              .where((F.col("start") < end) & (F.col("start") + F.element_at("token_ends", -1) > begin)))
+    wanted = None if doc_ids is None else set(doc_ids)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in batch.to_pylist():
+                symbols, rules, lengths = (np.frombuffer(b[c], np.uint32) for c in ("symbols", "rules", "expansion_lengths"))
+                first, start, found = b["first_rule"], b["start"], []
+                limits = zip(b["doc_ids"], [0, *b["symbol_ends"]], b["symbol_ends"], [0, *b["token_ends"]], b["token_ends"])
+                for doc_id, symbol, symbol_end, token, token_end in limits:
+                    low, high = max(begin - start, token), min(end - start, token_end)
+                    if low >= high or wanted is not None and doc_id not in wanted:
+                        continue
+                    own = symbols[symbol:symbol_end]
+                    sizes = np.ones(len(own), np.int64)
+                    sizes[own >= first] = lengths[own[own >= first] - first]
+                    ends = token + np.cumsum(sizes)
+                    a, z = np.searchsorted(ends, low, "right"), np.searchsorted(ends, high) + 1
+                    skipped = low - (ends[a] - sizes[a])
+                    ids = expand(own[a:z], rules.reshape(-1, 2), first)[skipped:skipped + high - low]
+                    found.append({"doc_id": doc_id, "start": start + low, "n_tokens": high - low, "ids": ids.tobytes()})
+                yield pa.RecordBatch.from_pylist(found, schema=pa.schema(
+                    [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]))
+
+    return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+
+
 def token_file_folder(spark) -> str:
     """A fresh folder for token files under the shared checkpoint folder."""
     return new_workspace(spark, "tokens")

@@ -165,6 +165,12 @@ def test_token_files_round_trip(spark, docs, rows, tokenizer_path):
         ids = ids_of(tokenizer_path, rows[r.doc_id][1], 2)
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), crc(ids))
         start += len(ids)
+    ids = b"".join(r.ids for r in got)
+    for begin, end in ((0, start), (150, 151), (333, start - 1000), (start, start + 5)):
+        some = sorted(grammar.read_token_range(spark, path, begin, end).collect(), key=lambda r: r.start)
+        assert b"".join(r.ids for r in some) == ids[4 * begin:4 * end]
+    some = grammar.read_token_range(spark, path, doc_ids=[2, 13]).collect()
+    assert {(r.doc_id, r.start, r.ids) for r in some} == {(r.doc_id, r.start, r.ids) for r in got if r.doc_id in (2, 13)}
 
 
 def test_pairs_are_replaced_until_no_rule_pays():
