@@ -1,9 +1,10 @@
 """Corpus jobs over a folder of Parquet tables.
 
 Each function takes the session and the folder that holds ``documents.parquet``
-(and ``benchmark.parquet`` or ``conversations.parquet`` where it is needed) and
-returns its result as a DataFrame.  The byte-level tokenizer file is read from
-the folder that the environment variable TOKENIZER_DIR names.
+(and ``benchmark.parquet``, ``conversations.parquet`` or ``embeddings.parquet``
+where it is needed) and returns its result as a DataFrame.  The byte-level
+tokenizer file is read from the folder that the environment variable
+TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, divergence, grammar, line_duplicates, near_duplicates, packing, recompression, sharding, snapshots, weak_labels
+from strata.llm import (decontamination, divergence, fill_middle, grammar, line_duplicates, near_duplicates, packing,
+                        recompression, sharding, snapshots, vector_clusters, weak_labels)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +83,20 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     return packing.pack_documents(documents(spark, folder), byte_tokenizer())
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents, as digests of the output and of
+    the text restored from it."""
+    turned = fill_middle.fill_in_middle(documents(spark, folder))
+    return turned.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                         F.sha2("output", 256).alias("output_sha256"),
+                         F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every whole embedding."""
+    found = vector_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(centroid, 256).alias("centroid_sha256"))
