@@ -49,6 +49,8 @@ class DatasetContract:
     dedupe_columns: tuple[str, ...] = ()
     partition_columns: tuple[str, ...] = ()
     schema: str | None = None  # column names and types of a CSV or JSON source
+    fractions: bool = True  # whether times in text may have fractions of a second
+    parts: int = 8  # into which bronze is split by key, if it is upserted
 
     def __post_init__(self) -> None:
         if not self.name:
@@ -56,6 +58,8 @@ class DatasetContract:
         if self.source_format.lower() not in SOURCE_FORMATS:
             raise ContractError(
                 f"dataset '{self.name}' has unsupported format '{self.source_format}'")
+        if self.parts < 1:
+            raise ContractError(f"dataset '{self.name}' needs at least one part")
 
     @property
     def casts(self) -> dict[str, str]:
@@ -124,6 +128,8 @@ def contract_from_mapping(spec: Mapping[str, Any]) -> DatasetContract:
         dedupe_columns=tuple(dedupe.get("columns") or ()),
         partition_columns=tuple(spec.get("partition_columns") or ()),
         schema=source.get("schema"),
+        fractions=bool(normalization.get("fractions", True)),
+        parts=int(incremental.get("parts", 8)),
     )
 
 
@@ -172,7 +178,7 @@ class Registry:
 # ``shop_registry(source_dir)``.
 SHOP_CONTRACTS = Registry((
     DatasetContract(
-        name="customers",
+        name="customers", fractions=False,
         schema="customer_id string, first_name string, last_name string, email string, "
                "city string, state string, country string, signup_date string, "
                "updated_at string",
@@ -184,7 +190,7 @@ SHOP_CONTRACTS = Registry((
         dedupe_columns=("customer_id",), partition_columns=("signup_date",),
     ),
     DatasetContract(
-        name="products",
+        name="products", fractions=False,
         schema="product_id string, product_name string, category string, price string, "
                "created_at string, updated_at string, "
                "attributes struct<color: string, weight_kg: double>, tags array<string>",
@@ -197,7 +203,7 @@ SHOP_CONTRACTS = Registry((
         dedupe_columns=("product_id",), partition_columns=("created_at",),
     ),
     DatasetContract(
-        name="orders",
+        name="orders", fractions=False,
         schema="order_id string, customer_id string, order_timestamp string, "
                "status string, order_total string, updated_at string",
         required_columns=("order_id", "customer_id", "order_timestamp", "order_total",
@@ -211,7 +217,7 @@ SHOP_CONTRACTS = Registry((
         dedupe_columns=("order_id",), partition_columns=("order_timestamp",),
     ),
     DatasetContract(
-        name="order_items",
+        name="order_items", fractions=False,
         schema="order_item_id string, order_id string, product_id string, "
                "quantity string, unit_price string, line_total string",
         required_columns=("order_item_id", "order_id", "product_id", "quantity",
@@ -225,7 +231,7 @@ SHOP_CONTRACTS = Registry((
         dedupe_columns=("order_item_id",),
     ),
     DatasetContract(
-        name="payments",
+        name="payments", fractions=False,
         schema="payment_id string, order_id string, payment_method string, "
                "payment_status string, amount double, payment_timestamp timestamp",
         required_columns=("payment_id", "order_id", "payment_method", "payment_status",

@@ -17,6 +17,7 @@ SPACE = " "
 
 # Accepted text shapes, up to the very end: $ would let a final line break pass.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"
+FRACTION_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 INTEGER_TEXT = r"^[+-]?\d+\z"
 
@@ -36,10 +37,13 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (trim_spaces(c.cast("string")) == F.lit(""))
 
 
-def parse_timestamp(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str, fractions: bool = False) -> Column:
     """Read 'YYYY-MM-DD HH:MM:SS' text (with 'T' or a space in the middle) as a
-    timestamp; impossible dates and any other text give NULL."""
+    timestamp; impossible dates and any other text give NULL.  With ``fractions``,
+    a fraction of a second may follow, of which six digits count."""
     text = trim_spaces(c)
+    if fractions:
+        return F.when(text.rlike(FRACTION_TEXT), text.try_cast(TimestampType()))
     return F.when(
         text.rlike(TIMESTAMP_TEXT),
         F.try_to_timestamp(F.translate(text, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")))
@@ -64,13 +68,14 @@ def parse_long(c: Column | str) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(LongType()))
 
 
-def cast_value(c: Column | str, source: DataType, target: str | DataType) -> Column:
-    """Cast a column to a contract type, by strict parsing when it is text."""
+def cast_value(c: Column | str, source: DataType, target: str | DataType, fractions: bool = False) -> Column:
+    """Cast a column to a contract type, by strict parsing when it is text.
+    ``fractions`` tells whether times may have fractions of a second."""
     target_type = _parse_datatype_string(target) if isinstance(target, str) else target
     c = col_of(c)
     if isinstance(source, StringType):
         if isinstance(target_type, TimestampType):
-            return parse_timestamp(c)
+            return parse_timestamp(c, fractions)
         if isinstance(target_type, DecimalType):
             return parse_decimal(c, target_type.precision, target_type.scale)
         if isinstance(target_type, IntegerType):

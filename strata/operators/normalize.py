@@ -30,7 +30,7 @@ def normalize(df: DataFrame, contract: DatasetContract,
         if is_text:
             c = trim_spaces(c)
         if name in casts:
-            c = cast_value(c, dtype, casts[name])
+            c = cast_value(c, dtype, casts[name], contract.fractions)
         if name in lower:
             c = F.lower(c)
         out.append(c.alias(name))

@@ -15,6 +15,7 @@ key in one task.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,21 +39,29 @@ def check_columns(df: DataFrame, contract: DatasetContract) -> None:
             f"dataset '{contract.name}' is missing configured columns: {', '.join(missing)}")
 
 
-def with_sequence(df: DataFrame, order_col: str = ORDER_COL, seq: str = "_seq") -> DataFrame:
+def with_sequence(df: DataFrame, order_col: str = ORDER_COL, seq: str = "_seq",
+                  most_files: int = 100_000) -> DataFrame:
     """Add a bigint that sorts like the (load, file, row) record order.
 
     Every file starts where the one before it ends, so the sequence numbers rows
-    across files.  The starts are a table of one row per scanned file or split,
-    no longer than the list of splits that plans the scan, so it is broadcast
-    and no row is shuffled by file.  A minimum over a bigint is a hash
+    across files.  The starts are one row per scanned file or split.  Up to
+    ``most_files`` of them are broadcast, so no row is shuffled by file; more are
+    joined as the optimizer sees fit.  A minimum over a bigint is a hash
     aggregate, where a minimum over the struct would sort every row."""
     o = F.col(order_col)
-    files = df.groupBy(o["load"].alias("_l"), o["file"].alias("_f")).agg(
-        (F.max(o["row"]) + 1).alias("_rows"))
-    before = F.sum("_rows").over(Window.orderBy("_l", "_f")) - F.col("_rows")
-    starts = files.select("_l", "_f", before.alias("_start"))
-    joined = df.join(F.broadcast(starts), o["load"].eqNullSafe(F.col("_l"))
-                     & o["file"].eqNullSafe(F.col("_f")))
+    files = df.groupBy(o["load"].alias("_l"), o["file"].alias("_f")).agg((F.max(o["row"]) + 1).alias("_rows"))
+    few = files.limit(most_files + 1).collect()
+    if len(few) <= 1:
+        return df.withColumn(seq, o["row"])
+    if len(few) <= most_files:
+        few.sort(key=lambda r: ((r["_l"] is not None, r["_l"] or 0), r["_f"].encode()))
+        ends = accumulate(r["_rows"] for r in few)
+        starts = F.broadcast(df.sparkSession.createDataFrame(
+            [(r["_l"], r["_f"], end - r["_rows"]) for r, end in zip(few, ends)], "_l bigint, _f string, _start bigint"))
+    else:
+        before = F.sum("_rows").over(Window.orderBy("_l", "_f")) - F.col("_rows")
+        starts = files.select("_l", "_f", before.alias("_start"))
+    joined = df.join(starts, o["load"].eqNullSafe(F.col("_l")) & o["file"].eqNullSafe(F.col("_f")))
     return joined.withColumn(seq, F.col("_start") + o["row"]).drop("_l", "_f", "_start")
 
 

@@ -1,9 +1,9 @@
 """Weekly change batches: keyed upserts in batch order, resumable, plus the
 history views built from the extract (batch 0) and the change batches.
 
-Each change batch becomes one bronze load: the batch is upserted onto the
-current bronze version, written to a new version folder and committed to the
-load log with its high-water mark.  A restart reads the log, skips committed
+Each change batch becomes one bronze load: the batch is upserted onto the parts
+of the current bronze version that hold its keys, written to a new version
+folder and committed to the load log with its high-water mark.  A restart reads the log, skips committed
 batches and applies the rest, each exactly once; an uncommitted write is
 never visible.
 """
@@ -19,9 +19,9 @@ from ..contracts import DatasetContract
 from ..functions.text import parse_timestamp, trim_spaces
 from ..operators.normalize import normalize
 from ..operators.validate import TAGS_COL, tag_rows
-from ..sources.layers import Lakehouse
+from ..sources.layers import LOADED, UNDONE, Lakehouse, Version, part_of
 from ..sources.readers import ORDER_COL, scan_with_lineage_columns
-from .stages import LoadResult, load_bronze_frame
+from .stages import LoadResult, add_lineage, load_bronze_frame, mark_of, upsert_version
 
 BATCH_COL = "batch_id"
 
@@ -44,9 +44,9 @@ def apply_change_batches(spark: SparkSession, lake: Lakehouse, contract: Dataset
                          batches: list[int] | None = None) -> list[LoadResult]:
     """Upsert each not yet committed batch onto bronze, strictly in batch order.
 
-    Rows read and the high-water mark of every batch come from one grouped
-    aggregate over the change table (one small row per batch)."""
-    stats = batch_stats(changes, contract.incremental_column or "updated_at")
+    Rows read, the high-water mark and the touched parts of every batch come from
+    one grouped aggregate over the change table (one small row per batch)."""
+    stats = batch_stats(changes, contract)
     wanted = batches if batches is not None else sorted(stats)
     done = set(lake.committed_loads(spark, contract.name))
     results = []
@@ -55,39 +55,73 @@ def apply_change_batches(spark: SparkSession, lake: Lakehouse, contract: Dataset
             continue
         frame = changes.where(F.col(BATCH_COL) == b).drop(BATCH_COL)
         results.append(load_bronze_frame(spark, lake, contract, frame, b, run_id, run_time,
-                                         stats.get(b, {"n": 0, "mark": None})))
+                                         stats.get(b, {"n": 0, "mark": None, "parts": []})))
     return results
 
 
-def batch_stats(changes: DataFrame, mark_col: str) -> dict[int, dict]:
+def batch_stats(changes: DataFrame, contract: DatasetContract) -> dict[int, dict]:
+    """Per batch: its rows ``n``, its ``mark`` and the ``parts`` of bronze that hold its keys."""
     rows = changes.groupBy(BATCH_COL).agg(
-        F.count(F.lit(1)).alias("n"), F.max(parse_timestamp(mark_col)).alias("mark")).collect()
-    return {r[BATCH_COL]: {"n": r["n"], "mark": r["mark"]} for r in rows
-            if r[BATCH_COL] is not None}
+        F.count(F.lit(1)).alias("n"), mark_of(changes, contract)[0].alias("mark"),
+        F.collect_set(part_of(contract.primary_key, contract.parts)).alias("parts")).collect()
+    return {r[BATCH_COL]: r.asDict() for r in rows if r[BATCH_COL] is not None}
 
 
 def stage_uncommitted_batch(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
-                            changes: DataFrame, batch: int, run_id: str,
-                            run_time: datetime) -> str:
+                            changes: DataFrame, batch: int, run_id: str, run_time: datetime) -> None:
     """Write a batch's new bronze version without committing it, as a load that
-    stops before its commit leaves it.  Returns the invisible folder."""
-    from ..operators.upsert import upsert_by_key
-    from .stages import add_lineage
+    stops before its commit leaves it."""
     frame = changes.where(F.col(BATCH_COL) == batch).drop(BATCH_COL)
-    result = upsert_by_key(lake.bronze(spark, contract.name),
-                           add_lineage(frame, run_id, run_time), contract.primary_key,
-                           recency=contract.incremental_column or "updated_at")
-    path = lake.new_bronze_version(contract.name, batch)
-    result.write.parquet(path)
-    return path
+    upsert_version(spark, lake, contract, lake.versions(spark, contract.name)[-1],
+                   add_lineage(frame, run_id, run_time), batch_stats(changes, contract)[batch]["parts"], batch)
+
+
+def undo_batch(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, changes: DataFrame,
+               batch: int, run_id: str, run_time: datetime) -> list[int]:
+    """Make bronze as if one committed change batch had never come.
+
+    Only the parts that the batch touched are rebuilt: they go back to the version
+    before it, and the later batches' rows with keys in them are upserted again, in
+    order, but for batches undone earlier.  The result becomes current in one
+    commit.  Returns the rebuilt parts; undoing a batch without rows, or one undone
+    before, changes nothing."""
+    versions = lake.readable_versions(spark, contract.name)
+    loads = {v.load_id: i for i, v in enumerate(versions) if v.kind == LOADED}
+    if loads.get(batch, 0) == 0:
+        raise ValueError(f"batch {batch} of '{contract.name}' is no change batch that can be undone")
+    undone = {v.load_id for v in versions if v.kind == UNDONE}
+    if batch in undone:
+        return []
+
+    def touched(i: int) -> set[int]:
+        before = versions[i - 1].part_paths()
+        return {p for p, path in versions[i].part_paths().items() if before.get(p) != path}
+
+    wrong = set().union(*(touched(loads[b]) for b in undone | {batch}))
+    if not touched(loads[batch]):
+        return []
+    first = min(loads[b] for b in undone | {batch})
+    version, stats = versions[first - 1], batch_stats(changes, contract)
+    part = part_of(contract.primary_key, contract.parts)
+    for later in [b for b, i in loads.items() if i > first and b not in undone | {batch}]:
+        parts = sorted(wrong.intersection(stats.get(later, {"parts": []})["parts"]))
+        frame = changes.where((F.col(BATCH_COL) == later) & part.isin(parts)).drop(BATCH_COL)
+        version, _ = upsert_version(spark, lake, contract, version, add_lineage(frame, run_id, run_time), parts, later)
+    held = {p: path for p, path in versions[-1].part_paths().items() if p not in wrong}
+    held |= {p: path for p, path in version.part_paths().items() if p in wrong}
+    lake.commit_bronze(spark, contract.name,
+                       Version(batch, tuple(held[p] for p in sorted(held)), version.schema, UNDONE), run_id)
+    return sorted(wrong)
 
 
 def watermark_state(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """Per dataset: the mark of its latest load that recorded one, and how many
-    marks were recorded."""
-    marks = lake.load_log(spark).where(F.col("high_water_mark").isNotNull())
+    """Per dataset: the mark of its latest load that recorded one, a time or a
+    number, and how many marks were recorded."""
+    marks = lake.load_log(spark).where(F.col("mark_type").isNotNull())
     return marks.groupBy("dataset").agg(
         F.max_by("high_water_mark", "commit_seq").alias("high_water_mark"),
+        F.max_by("mark_number", "commit_seq").alias("mark_number"),
+        F.max_by("mark_type", "commit_seq").alias("mark_type"),
         F.count(F.lit(1)).alias("marks_recorded"))
 
 

@@ -332,7 +332,7 @@ def watermark_state(spark: SparkSession, source_dir: str) -> DataFrame:
         changes = incremental.read_changes(run.spark, change_path(source_dir, dataset))
         incremental.apply_change_batches(run.spark, run.lake, run.registry.get(dataset),
                                          changes, run.run_id, run.run_time)
-    return incremental.watermark_state(run.spark, run.lake)
+    return incremental.watermark_state(run.spark, run.lake).select("dataset", "high_water_mark", "marks_recorded")
 
 
 def read_past_mark(spark: SparkSession, source_dir: str, through_batch: int = 6) -> DataFrame:

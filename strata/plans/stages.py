@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -23,7 +23,7 @@ from ..operators.normalize import normalize
 from ..operators.upsert import upsert_by_key
 from ..operators.validate import METRIC_NAMES, TAGS_COL, failed_rule, metric_columns, tag_rows
 from ..session import in_parallel, job_session
-from ..sources.layers import OUTCOME_COL, QUARANTINED, VALID, Lakehouse
+from ..sources.layers import OUTCOME_COL, PART_COL, QUARANTINED, VALID, Lakehouse, Version, part_of
 from ..sources.readers import ORDER_COL, read_contract_source
 from . import gold
 
@@ -44,8 +44,7 @@ class LoadResult:
     load_id: int
     rows_read: int
     rows_written: int
-    high_water_mark: datetime | None
-    table_path: str
+    high_water_mark: datetime | int | float | None
 
 
 def add_lineage(df: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
@@ -58,41 +57,78 @@ def add_lineage(df: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
                      F.col(ORDER_COL))
 
 
+def mark_of(frame: DataFrame, contract: DatasetContract) -> tuple[Column, str | None]:
+    """The largest value of the contract's incremental column in a load, and its
+    type.  Text is read as a time; numbers stay numbers."""
+    name = contract.incremental_column if contract.incremental else None
+    if name is None or name not in frame.columns:
+        return F.lit(None).cast("timestamp"), None
+    kind = frame.schema[name].dataType
+    if isinstance(kind, NumericType):
+        return F.max(name), kind.simpleString()
+    return F.max(parse_timestamp(name) if isinstance(kind, StringType) else F.col(name).cast("timestamp")), "timestamp"
+
+
 def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
                       frame: DataFrame, load_id: int, run_id: str,
                       run_time: datetime, stats: dict[str, Any] | None = None) -> LoadResult:
     """Write one load of ``frame`` (source rows with ``_source_file`` and
     ``_record_order``) to bronze: keyed upsert for incremental datasets that
     already hold rows, otherwise the rows as they are.  ``stats`` (rows read
-    ``n`` and the ``mark``) may be passed when they were measured already."""
-    mark_col = contract.incremental_column if contract.incremental else None
-    stats_cols = [F.count(F.lit(1)).alias("n")]
-    if mark_col and mark_col in frame.columns:
-        kind = frame.schema[mark_col].dataType
-        if isinstance(kind, StringType):
-            stats_cols.append(F.max(parse_timestamp(mark_col)).alias("mark"))
-        elif not isinstance(kind, NumericType):  # the load log keeps times only
-            stats_cols.append(F.max(F.col(mark_col).cast("timestamp")).alias("mark"))
-
+    ``n``, the ``mark`` and the ``parts`` touched) may be passed when they were
+    measured already."""
+    mark, mark_type = mark_of(frame, contract)
+    measures = [F.count(F.lit(1)).alias("n"), mark.alias("mark")]
+    split = contract.incremental and contract.primary_key
     batch = add_lineage(frame, run_id, run_time)
-    path = lake.new_bronze_version(contract.name, load_id)
-    obs = Observation(f"bronze_{contract.name}_{load_id}_{uuid.uuid4().hex[:6]}")
-    if contract.incremental and lake.has_bronze(spark, contract.name):
-        # The batch feeds two branches of the upsert, so it is measured apart.
-        stats = stats if stats is not None else frame.agg(*stats_cols).first().asDict()
-        result = upsert_by_key(lake.bronze(spark, contract.name), batch,
-                               contract.primary_key,
-                               recency=contract.incremental_column or "updated_at")
-        result.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        rows_read, rows_written = int(stats["n"]), int(obs.get["rows"])
+    if split and lake.has_bronze(spark, contract.name):
+        stats = stats if stats is not None else frame.agg(
+            *measures, F.collect_set(part_of(contract.primary_key, contract.parts)).alias("parts")).first().asDict()
+        version, rows_written = upsert_version(spark, lake, contract, lake.versions(spark, contract.name)[-1],
+                                               batch, stats["parts"], load_id)
+        rows_read = int(stats["n"])
     else:
         # A plain load writes the batch as is: one pass counts and marks it.
-        spread(batch, spark).observe(obs, *stats_cols).write.parquet(path)
-        stats = obs.get
+        path = lake.new_bronze_version(contract.name, load_id)
+        obs = Observation(f"bronze_{contract.name}_{load_id}_{uuid.uuid4().hex[:6]}")
+        if split:
+            parted = batch.withColumn(PART_COL, part_of(contract.primary_key, contract.parts))
+            parted.observe(obs, *measures).hint("rebalance", PART_COL).write.partitionBy(PART_COL).parquet(path)
+            paths = list(lake.written_parts(spark, path, batch.schema).values())
+        else:
+            spread(batch, spark).observe(obs, *measures).write.parquet(path)
+            paths = [path]
+        version, stats = Version(load_id, tuple(paths), batch.schema), obs.get
         rows_read = rows_written = int(stats["n"])
     mark = stats.get("mark")
-    lake.commit_bronze(spark, contract.name, load_id, path, rows_written, mark, run_id)
-    return LoadResult(contract.name, load_id, rows_read, rows_written, mark, path)
+    lake.commit_bronze(spark, contract.name, version, run_id, rows_written, mark, mark_type)
+    return LoadResult(contract.name, load_id, rows_read, rows_written, mark)
+
+
+def upsert_version(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, version: Version,
+                   batch: DataFrame, parts: list[int], load_id: int) -> tuple[Version, int]:
+    """Upsert a batch onto a stored version, without committing the result.
+
+    ``parts`` are those that hold the batch's keys.  Only they are read and
+    written; the folders of all others are taken over.  Returns the new version
+    and the number of rows written."""
+    if not parts:
+        return Version(load_id, version.paths, version.schema), 0
+    merged = upsert_by_key(lake.read_version(spark, version, sorted(parts)), batch, contract.primary_key,
+                           recency=contract.incremental_column or "updated_at")
+    return write_parts(spark, lake, contract, version, merged, parts, load_id)
+
+
+def write_parts(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, version: Version,
+                rows: DataFrame, parts: list[int], load_id: int) -> tuple[Version, int]:
+    """Write new contents of some parts of a stored version to a folder of their own."""
+    path = lake.new_bronze_version(contract.name, load_id)
+    obs = Observation(f"bronze_{contract.name}_{load_id}_{uuid.uuid4().hex[:6]}")
+    (rows.withColumn(PART_COL, part_of(contract.primary_key, contract.parts))
+     .observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(PART_COL).parquet(path))
+    held = {p: folder for p, folder in version.part_paths().items() if p not in parts}
+    held |= lake.written_parts(spark, path, version.schema)
+    return Version(load_id, tuple(held[p] for p in sorted(held)), version.schema), int(obs.get["rows"])
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:

@@ -2,36 +2,49 @@
 and the state tables (load log with high-water marks, run history).
 
 Bronze is upserted by rewriting, so a table is never read and overwritten in
-place: each load writes a new version folder and becomes visible only when a
-row naming it is appended to the load log.  A stopped write therefore leaves
-nothing visible.  Silver and quarantine are the two partitions of one
+place.  A dataset that is upserted is split into parts by a hash of its key.
+Each load writes the parts that it changes to a new version folder, and becomes
+visible only when a row naming all current parts is appended to the load log.
+A stopped write therefore leaves nothing visible, and every version stays
+readable by its load id.  Silver and quarantine are the two partitions of one
 validated table written in a single pass; gold tables are overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import threading
 import time
 import uuid
+from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, \
-    TimestampType
+from pyspark.sql.types import ArrayType, DecimalType, DoubleType, LongType, StringType, StructField, \
+    StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 OUTCOME_COL = "outcome"
 VALID = "valid"
 QUARANTINED = "quarantined"
+PART_COL = "_part"
+
+# What a version is: a load; one that leaves out the load whose id it carries; or
+# one after which no earlier version can be read any more.
+LOADED, UNDONE, ERASED = "loaded", "undone", "erased"
 
 LOAD_LOG_SCHEMA = StructType([
     StructField("dataset", StringType(), False),
     StructField("load_id", LongType(), False),
-    StructField("table_path", StringType(), False),
+    StructField("paths", ArrayType(StringType(), False), False),
+    StructField("table_schema", StringType(), True),
+    StructField("kind", StringType(), False),
     StructField("rows_written", LongType(), True),
     StructField("high_water_mark", TimestampType(), True),
+    StructField("mark_number", DecimalType(38, 12), True),
     StructField("mark_type", StringType(), True),
     StructField("pipeline_run_id", StringType(), True),
     StructField("commit_seq", LongType(), False),
@@ -53,6 +66,25 @@ class LayerMissing(RuntimeError):
     """A stage's input table has not been written yet."""
 
 
+@dataclass(frozen=True)
+class Version:
+    """One committed state of a bronze table: the folders that hold its rows."""
+
+    load_id: int
+    paths: tuple[str, ...]
+    schema: StructType | None = None
+    kind: str = LOADED
+
+    def part_paths(self) -> dict[int, str]:
+        return {int(p.rsplit("=", 1)[1]): p for p in self.paths if f"/{PART_COL}=" in p}
+
+
+def part_of(key: tuple[str, ...], parts: int) -> Column:
+    """The part that holds a row's key.  Equal keys share one; rows without a
+    whole key match nothing, so they count as part 0 or any other."""
+    return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in key]), F.lit(parts)).cast("int")
+
+
 class Lakehouse:
     """Table locations under one root folder (any Hadoop URI).
 
@@ -66,9 +98,9 @@ class Lakehouse:
         # A fresh lakehouse was created empty by this process: nothing is
         # committed that this object has not seen.
         self.fresh = fresh
-        self._current: dict[str, str] = {}
+        self._versions: dict[str, list[Version]] | None = {} if fresh else None
         self._schemas: dict[str, StructType] = {}
-        self._committed: dict[str, set[int]] | None = {} if fresh else None
+        self._written: set[str] = set()
         self._lock = threading.Lock()
 
     def __repr__(self) -> str:
@@ -109,65 +141,99 @@ class Lakehouse:
 
     # ---- bronze -------------------------------------------------------
     def new_bronze_version(self, dataset: str, load_id: int) -> str:
-        return self.path("bronze", dataset, f"load-{load_id:06d}-{uuid.uuid4().hex[:8]}")
-
-    def commit_bronze(self, spark: SparkSession, dataset: str, load_id: int, table_path: str,
-                      rows_written: int | None, mark: datetime | None,
-                      run_id: str) -> None:
-        """Make a written bronze version current by appending it to the load log."""
-        row = (dataset, int(load_id), table_path, rows_written, mark,
-               "timestamp" if mark is not None else None, run_id, time.time_ns(),
-               datetime.now())
-        self._append(spark, self.load_log_path, [row], LOAD_LOG_SCHEMA)
-        self._remember_commit(dataset, load_id, table_path)
+        path = self.path("bronze", dataset, f"load-{load_id:06d}-{uuid.uuid4().hex[:8]}")
+        self._written.add(path)
+        return path
+
+    def written_parts(self, spark: SparkSession, path: str, schema: StructType) -> dict[int, str]:
+        """The parts that a version folder holds, with their folders."""
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+        parts = {int(m[1]) for m in (re.search(rf"/{PART_COL}=(\d+)/[^/]*$", f) for f in files) if m}
+        return {p: f"{path}/{PART_COL}={p}" for p in sorted(parts)}
+
+    def commit_bronze(self, spark: SparkSession, dataset: str, version: Version, run_id: str,
+                      rows_written: int | None = None, mark: object = None, mark_type: str | None = None) -> None:
+        """Make a bronze version current by appending it to the load log, with
+        its high-water mark, a time or a number."""
+        number = Decimal(str(mark)) if mark is not None and not isinstance(mark, datetime) else None
+        self._commit(spark, [(version, dataset, rows_written, mark if number is None else None, number,
+                              mark_type if mark is not None else None)], run_id)
 
     def commit_versions(self, spark: SparkSession, entries: list[tuple[str, int, str]],
                         run_id: str) -> None:
         """Make several written versions current at once: their log rows are
         appended in one file, so either all or none become visible."""
-        seq = time.time_ns()
-        rows = [(name, int(load_id), path, None, None, None, run_id, seq, datetime.now())
-                for name, load_id, path in entries]
-        self._append(spark, self.load_log_path, rows, LOAD_LOG_SCHEMA)
-        for name, load_id, path in entries:
-            self._remember_commit(name, load_id, path)
-
-    def current_bronze_path(self, spark: SparkSession, dataset: str) -> str | None:
-        if dataset in self._current:
-            return self._current[dataset]
-        if self.fresh:
-            return None
-        latest = (self.load_log(spark).where(F.col("dataset") == dataset)
-                  .orderBy(F.col("commit_seq").desc()).select("table_path").limit(1).collect())
-        if latest:
-            self._current[dataset] = latest[0]["table_path"]
-        return latest[0]["table_path"] if latest else None
-
-    def committed_loads(self, spark: SparkSession, dataset: str) -> list[int]:
-        """Load ids committed for a dataset.  The log is read once per object
-        (one row per dataset and load); later commits update the copy."""
+        self._commit(spark, [(Version(int(load_id), (path,)), name, None, None, None, None)
+                             for name, load_id, path in entries], run_id)
+
+    def _commit(self, spark: SparkSession, entries: list[tuple], run_id: str) -> None:
+        seq, now = time.time_ns(), datetime.now()
+        self.versions(spark, entries[0][1])  # read the log before it grows
+        self._append(spark, self.load_log_path, [
+            (name, v.load_id, list(v.paths), v.schema.json() if v.schema else None, v.kind, *rest, run_id, seq, now)
+            for v, name, *rest in entries], LOAD_LOG_SCHEMA)
         with self._lock:
-            if self._committed is None:
-                rows = self.load_log(spark).select("dataset", "load_id").distinct().collect()
-                self._committed = {}
-                for r in rows:
-                    self._committed.setdefault(r["dataset"], set()).add(r["load_id"])
-            return sorted(self._committed.get(dataset, ()))
-
-    def _remember_commit(self, dataset: str, load_id: int, path: str) -> None:
+            for v, name, *_ in entries:
+                self._versions.setdefault(name, []).append(v)
+
+    def versions(self, spark: SparkSession, dataset: str) -> list[Version]:
+        """A dataset's committed versions, oldest first.  The log is read once per
+        object (one row per load, naming at most one folder per part); later
+        commits update the copy."""
         with self._lock:
-            self._current[dataset] = path
-            if self._committed is not None:
-                self._committed.setdefault(dataset, set()).add(int(load_id))
+            if self._versions is None:
+                self._versions = {}
+                for r in self.load_log(spark).orderBy("commit_seq").collect():
+                    schema = StructType.fromJson(json.loads(r["table_schema"])) if r["table_schema"] else None
+                    self._versions.setdefault(r["dataset"], []).append(
+                        Version(r["load_id"], tuple(r["paths"]), schema, r["kind"]))
+            return list(self._versions.get(dataset, ()))
 
-    def bronze(self, spark: SparkSession, dataset: str) -> DataFrame:
-        path = self.current_bronze_path(spark, dataset)
-        if path is None:
-            raise LayerMissing(f"bronze table '{dataset}' has not been loaded")
-        return spark.read.parquet(path)
+    def committed_loads(self, spark: SparkSession, dataset: str) -> list[int]:
+        """Load ids committed for a dataset."""
+        return sorted({v.load_id for v in self.versions(spark, dataset)})
+
+    def readable_versions(self, spark: SparkSession, dataset: str) -> list[Version]:
+        """The versions since rows were last erased from the dataset."""
+        versions = self.versions(spark, dataset)
+        return versions[max((i for i, v in enumerate(versions) if v.kind == ERASED), default=0):]
+
+    def read_version(self, spark: SparkSession, version: Version, parts: list[int] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its parts."""
+        paths = list(version.paths)
+        if parts is not None:
+            held = version.part_paths()
+            paths = [held[p] for p in parts if p in held]
+        if not paths:
+            return spark.createDataFrame([], version.schema)
+        reader = spark.read if version.schema is None else spark.read.schema(version.schema)
+        return reader.parquet(*paths)
+
+    def bronze(self, spark: SparkSession, dataset: str, load_id: int | None = None) -> DataFrame:
+        """The current bronze table, or its state right after the load ``load_id``."""
+        versions = [v for v in self.readable_versions(spark, dataset)
+                    if load_id is None or v.load_id == load_id and v.kind != UNDONE]
+        if not versions:
+            raise LayerMissing(f"bronze table '{dataset}' has not been loaded" if load_id is None
+                               else f"bronze table '{dataset}' has no version {load_id}")
+        return self.read_version(spark, versions[-1])
 
     def has_bronze(self, spark: SparkSession, dataset: str) -> bool:
-        return self.current_bronze_path(spark, dataset) is not None
+        return bool(self.versions(spark, dataset))
+
+    def forget_versions(self, spark: SparkSession, dataset: str) -> list[str]:
+        """Empty all folders of a dataset that its current version doesn't use.
+
+        Only folders that this object wrote are emptied.  The paths of others are
+        returned, for their owner to remove."""
+        versions = self.versions(spark, dataset)
+        current, left = set(versions[-1].paths), []
+        for path in sorted({p for v in versions for p in v.paths} - current):
+            if path.split(f"/{PART_COL}=")[0] in self._written:
+                spark.createDataFrame([], versions[-1].schema).write.mode("overwrite").parquet(path)
+            else:
+                left.append(path)
+        return left
 
     # ---- silver and quarantine -----------------------------------------
     def validated_path(self, dataset: str) -> str:

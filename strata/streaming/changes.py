@@ -133,8 +133,8 @@ class VersionedTable:
         self.lake, self.name = lake, name
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        path = self.lake.current_bronze_path(spark, self.name)
-        return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
+        return (self.lake.bronze(spark, self.name) if self.lake.has_bronze(spark, self.name)
+                else spark.createDataFrame([], schema))
 
     def write(self, df: DataFrame, load_id: int) -> str:
         path = self.lake.new_bronze_version(self.name, load_id)
