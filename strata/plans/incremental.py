@@ -3,9 +3,9 @@ history views built from the extract (batch 0) and the change batches.
 
 Each change batch becomes one bronze load: the batch is upserted onto the parts
 of the current bronze version that hold its keys, written to a new version
-folder and committed to the load log with its high-water mark.  A restart reads the log, skips committed
-batches and applies the rest, each exactly once; an uncommitted write is
-never visible.
+folder and committed to the load log with its high-water mark.  A restart reads
+the log, skips committed batches and applies the rest, each exactly once; an
+uncommitted write is never visible.
 """
 
 from __future__ import annotations
@@ -114,6 +114,42 @@ def undo_batch(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
     return sorted(wrong)
 
 
+def version_history(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
+                    changes: DataFrame) -> DataFrame:
+    """Per load of a dataset: the stored rows it replaced, the rows it added, and the
+    size and newest change of the version it left.
+
+    A stored folder belongs to many versions, so each is read once and counted for
+    all of them.  A key's rows are all added by one load and keep its number, so a
+    batch replaces the rows of its keys that have a lower one.  Loads must be in
+    order, with none undone or erased."""
+    versions, recency = lake.readable_versions(spark, contract.name), contract.incremental_column
+    if any(v.kind != LOADED for v in versions):
+        raise ValueError(f"'{contract.name}' holds versions that are no loads")
+    owners = spark.createDataFrame([(v.load_id, p.rsplit("/bronze/", 1)[1]) for v in versions for p in v.paths],
+                                   "version bigint, folder string")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r".*/bronze/(.*)/[^/]*$", 1)
+    stored = lake.read_version(spark, Version(0, tuple(sorted({p for v in versions for p in v.paths})),
+                                              versions[-1].schema))
+    sizes = stored.groupBy(folder.alias("folder")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(parse_timestamp(recency)).alias("latest"))
+    per_version = owners.join(sizes, "folder").groupBy("version").agg(
+        F.sum("n").alias("row_count"), F.max("latest").alias("latest_update"))
+    key = list(contract.primary_key)
+    added = lake.bronze(spark, contract.name).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.col(ORDER_COL)["load"]).alias("added_by"))
+    replaced = changes.select(*key, BATCH_COL).distinct().join(added, key) \
+        .where(F.col("added_by") < F.col(BATCH_COL)) \
+        .groupBy(F.col(BATCH_COL).alias("version")).agg(F.sum("n").alias("replaced"))
+    every = spark.createDataFrame([(v.load_id,) for v in versions], "version bigint")
+    rows = every.join(per_version, "version", "left").join(replaced, "version", "left") \
+        .withColumn("row_count", F.coalesce("row_count", F.lit(0).cast("bigint")))
+    before = F.lag("row_count", 1, 0).over(Window.orderBy("version"))
+    return rows.select(F.lit(contract.name).alias("dataset"), "version",
+                       F.coalesce("replaced", F.lit(0).cast("bigint")).alias("rows_replaced"),
+                       (F.col("row_count") - before).alias("rows_inserted"), "row_count", "latest_update")
+
+
 def watermark_state(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Per dataset: the mark of its latest load that recorded one, a time or a
     number, and how many marks were recorded."""

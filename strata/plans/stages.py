@@ -194,6 +194,14 @@ def with_outcome(tagged: DataFrame, run_id: str, run_time: datetime) -> DataFram
         F.col(TAGS_COL))
 
 
+def silver_at(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
+              load_id: int | None = None) -> DataFrame:
+    """The silver rows that bronze gives now, or gave right after a load, as a
+    plan: nothing is written."""
+    tagged = tag_rows(normalize(lake.bronze(spark, contract.name, load_id), contract), contract)
+    return tagged.where(F.size(TAGS_COL) == 0).drop(TAGS_COL)
+
+
 def refine(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, run_id: str,
            run_time: datetime, bronze: DataFrame | None = None) -> dict[str, int]:
     """Silver refine of one dataset: one pass writes silver and quarantine (the

@@ -27,6 +27,8 @@ from pyspark.sql.types import ArrayType, DecimalType, DoubleType, LongType, Stri
     StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
+from ..session import in_parallel
+
 OUTCOME_COL = "outcome"
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -199,10 +201,11 @@ class Lakehouse:
         return versions[max((i for i, v in enumerate(versions) if v.kind == ERASED), default=0):]
 
     def read_version(self, spark: SparkSession, version: Version, parts: list[int] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its parts."""
+        """The rows of a version, or of some of its parts.  A version that is not
+        split is always read whole."""
         paths = list(version.paths)
-        if parts is not None:
-            held = version.part_paths()
+        held = version.part_paths()
+        if parts is not None and held:
             paths = [held[p] for p in parts if p in held]
         if not paths:
             return spark.createDataFrame([], version.schema)
@@ -222,18 +225,22 @@ class Lakehouse:
         return bool(self.versions(spark, dataset))
 
     def forget_versions(self, spark: SparkSession, dataset: str) -> list[str]:
-        """Empty all folders of a dataset that its current version doesn't use.
+        """Empty all folders of a dataset that no readable version uses, those of
+        loads that were never committed included.
 
         Only folders that this object wrote are emptied.  The paths of others are
         returned, for their owner to remove."""
         versions = self.versions(spark, dataset)
-        current, left = set(versions[-1].paths), []
-        for path in sorted({p for v in versions for p in v.paths} - current):
-            if path.split(f"/{PART_COL}=")[0] in self._written:
-                spark.createDataFrame([], versions[-1].schema).write.mode("overwrite").parquet(path)
-            else:
-                left.append(path)
-        return left
+        schema = versions[-1].schema
+        stale = {p for v in versions for p in v.paths}
+        home = self.path("bronze", dataset) + "/"
+        for folder in [f for f in self._written if f.startswith(home)]:
+            stale.update(self.written_parts(spark, folder, schema).values())
+        stale -= {p for v in self.readable_versions(spark, dataset) for p in v.paths}
+        own = {p for p in stale if p.split(f"/{PART_COL}=")[0] in self._written}
+        empty = spark.createDataFrame([], schema)
+        in_parallel([lambda p=p: empty.write.mode("overwrite").parquet(p) for p in sorted(own)])
+        return sorted(stale - own)
 
     # ---- silver and quarantine -----------------------------------------
     def validated_path(self, dataset: str) -> str:
