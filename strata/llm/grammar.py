@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import slices
-from strata.llm.subwords import SubwordEncoder
+from strata.llm.subwords import encoder_of_worker
 from strata.session import new_workspace
 
 BLOCKS = ("part int, start long, doc_ids array<long>, symbol_ends array<long>, token_ends array<long>, "
@@ -107,7 +107,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_
                .repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = SubwordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, start = encoder_of_worker(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.uint32)
         for block in slices(batches, "text", block_bytes):
             docs = []

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import slices
-from strata.llm.subwords import SubwordEncoder
+from strata.llm.subwords import encoder_of_worker
 from strata.llm.tables import saved
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, row long"
@@ -67,7 +67,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, sequence_length: i
     packed once each; other columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer_path)
+        encoder = encoder_of_worker(tokenizer_path)
         end = np.array([end_id], np.uint32)
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches, "text"):

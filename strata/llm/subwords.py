@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import tokenizers
 
@@ -10,19 +12,24 @@ ASCII_SPACES = "\t\n\x0b\x0c\r "
 OTHER_SPACES = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 
+@lru_cache(maxsize=2)
+def encoder_of_worker(path: str) -> SubwordEncoder:
+    """The encoder of this worker process, which keeps its words for later tasks."""
+    return SubwordEncoder(path)
+
+
 class SubwordEncoder:
     """Encode whole texts to token ids, exactly as the tokenizer file does.
 
     A byte-level tokenizer never forms a token across the start of a run of
     white space.  So a text falls into words, each with the space before it,
-    and every distinct word is encoded only once per task.  Texts where a space
-    follows other white space, and tokenizers of another kind, are encoded
-    whole.  Strings that look like special tokens are ordinary text.
+    and every distinct word is encoded only once.  Texts where a space follows
+    other white space or that hold one of the tokenizer's special tokens, and
+    tokenizers of another kind, are encoded whole.
     """
 
     def __init__(self, path: str, cached_words: int = 600_000):
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.by_word = (isinstance(self.tokenizer.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
                         and not self.tokenizer.pre_tokenizer.add_prefix_space
                         and self.tokenizer.normalizer is None)
@@ -30,6 +37,7 @@ class SubwordEncoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.token_bytes[i] = len(token)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cached_words = cached_words
         self.words: dict[str, bytes] = {}
         self.starts: dict[str, bytes] = {}
@@ -43,7 +51,8 @@ class SubwordEncoder:
         for i, text in enumerate(texts):
             if not text:
                 out[i] = np.zeros(0, np.uint32)
-            elif self.by_word and not self._spaces_before_space(text):
+            elif (self.by_word and not self._spaces_before_space(text)
+                  and not any(token in text for token in self.special)):
                 split[i] = text.split(" ")
             else:
                 whole.append(i)
