@@ -80,6 +80,10 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataF
     classes = saved(found.join(firsts, ["class", "place"]).dropDuplicates(["class"]), "line-classes")
 
     rare = classes.select("class", "place", "n", "bits", F.posexplode("rarest").alias("at", "word"))
+    # Most rare words stand in one class only, where nothing can meet.
+    earliest = saved(rare.groupBy("word").agg(F.min("place").alias("place"), F.count("*").alias("classes"))
+                     .where("classes > 1").drop("classes"), "shared-words")
+    rare = saved(rare.join(earliest.select("word"), "word", "left_semi"), "rare-words")
 
     def side(name: str, of: DataFrame) -> DataFrame:
         return of.select(*(F.col(c).alias(f"{name}_{c}") for c in ("word", "class", "place", "n", "bits", "at")))
@@ -111,7 +115,6 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataF
                      .where(shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9)
                      .select(F.col("a").alias("class")).distinct(), "later-copies")
 
-    earliest = rare.groupBy("word").agg(F.min("place").alias("place"))
     settled = later_copies(rare, rare.join(earliest, ["word", "place"]))
     more = later_copies(rare.join(settled, "class", "left_anti"), rare)
     copies = settled.unionAll(more).withColumn("copy", F.lit(True))
