@@ -43,3 +43,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, now = now, sign(edges)
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+def merged_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (node, component) after more ``links`` (a, b) between their nodes.
+
+    Only one link for each pair of components is followed.  Nodes that are new in
+    ``links`` are components of their own until then."""
+    def end(name: str) -> DataFrame:
+        return groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+
+    between = (links.join(end("a"), "a", "left").join(end("b"), "b", "left")
+               .select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b")).distinct())
+    joined = connected_components(between)
+    renamed = joined.select(F.col("node").alias("component"), F.col("component").alias("new"))
+    return (groups.join(renamed, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+            .unionAll(joined.join(groups, "node", "left_anti")))

@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from strata.llm.batches import slices
 from strata.llm.phrase_index import PhraseIndex
+from strata.llm.tables import with_others_apart
 from strata.llm.words import PUNCTUATION, WordHasher
 
 FOUND = "n_words long, n_hit long, item_ids array<long>"
@@ -38,6 +40,7 @@ def phrases_of(rows: list, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return table, np.array(lengths, np.int64), pairs[:, 0], pairs[:, 1]
 
 
+@with_others_apart("text")
 def remove_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, keep_text: bool = True,
                     block_bytes: int = 32 << 20, shard_bytes: int = 4 << 20) -> DataFrame:
     """Search ``documents`` (text and any other columns) for windows of
@@ -69,7 +72,7 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10
         last = block == blocks - 1
         kept = found.select(*others, *(["text"] if keep_text or not last else []))
         added = FOUND if last else "spans array<long>, item_ids array<long>"
-        schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), added])
+        schema = StructType([*kept.schema, *DataType.fromDDL(added)])
         found = found.mapInArrow(_search(phrases, last, keep_text, shard_bytes), schema)
     return found
 

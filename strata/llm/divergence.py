@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import saved
+from strata.llm.tables import saved, with_others_apart
 
 SPACES = r"[\x20\x09-\x0D]+"
 #: The most common words of each language that documents are compared on.
@@ -104,6 +104,7 @@ def language_references(counted: DataFrame) -> DataFrame:
         shares("common", len(COMMON_WORDS["en"]) + 1).alias("common_shares"))
 
 
+@with_others_apart("text", "lang")
 def judge_quality(documents: DataFrame, keep_text: bool = True, least_words: int = 50, class_limit: float = 0.25,
                   common_limit: float = 0.25, least_for_common: int = 100) -> DataFrame:
     """Judge ``documents`` (text, lang and any other columns) by repetition and

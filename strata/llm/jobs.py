@@ -58,7 +58,7 @@ def longest_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 85 % alike."""
-    return near_duplicates.near_duplicates(documents(spark, folder))
+    return near_duplicates.near_duplicates(documents(spark, folder)).drop("text_key", "group_key")
 
 
 def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import saved
+from strata.llm.tables import saved, with_others_apart
 
 #: Words share this many counters, by hash, when their frequency is measured.
 COUNTERS = 1 << 16
@@ -40,6 +40,7 @@ def parity(words: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
+@with_others_apart("doc_id", "text")
 def remove_similar_lines(documents: DataFrame, similarity: float = 0.9) -> DataFrame:
     """Remove every line of ``documents`` (doc_id, text and any other columns)
     that is at least ``similarity`` alike to an earlier line of any document.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import slices
-from strata.llm.components import connected_components
+from strata.llm.components import connected_components, merged_components
 from strata.llm.tables import saved
 from strata.llm.words import WHITE_SPACE, WordHasher, mix, rolling
 
@@ -21,6 +21,7 @@ BANDS, BAND_ROWS = 32, 4
 SAMPLES = 512  # the first of them make up the bands
 SKETCH_BITS = 2048
 SET_BITS = 512  # parities of the whole set
+LEADERS = 16  # members of a band with whom all others are compared
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 _XORS = (_SEEDS >> np.uint64(32)).astype(np.uint32)
@@ -134,9 +135,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     1. 128 of 512 MinHash samples are cut into 32 bands.  Classes that share a band are
        candidates; two sets at 85 % miss all bands once in 10^10 pairs, at 80 % once in 10^7.
     2. Each candidate is first compared with the first class of its band.
-    3. Where a band still holds several components, its members outside the
-       largest one are compared with all members of other components, so no
-       link is lost, and a large group of near copies never meets itself in full.
+    3. Where a band still holds several components, its members are compared with
+       up to 16 others of the band, which joins most of a large and loose group.
+    4. Where there are several components even then, members outside the largest
+       one are compared with all members of other components, so no link is lost,
+       and a large group of near copies never meets itself in full.
 
     A comparison first looks at the sizes of the sets and at a bitmap of parities of all
     their shingles, which never rejects a similar pair and settles most short texts.  Then it
@@ -146,8 +149,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     slack of 0.09, which a pair exceeds 7 times in a million.
 
     Returns a row per input row: doc_id, n_shingles (size of the set),
-    component_id (the smallest doc_id reachable) and kept (whether that is the
-    row's own).  Null texts and texts without words have empty sets and stand
+    component_id (the smallest doc_id reachable), kept (whether that is the
+    row's own), text_key (xxhash64 of the text) and group_key (equal within a
+    group, also where ids are missing).  Null texts and texts without words have empty sets and stand
     alone.  A null doc_id is never the smallest unless all of its group are null.
     Rows with a repeated doc_id are documents of their own; equal rows are alike.
     """
@@ -185,35 +189,49 @@ def near_duplicates(documents: DataFrame, percent: int = 85, slack: float = 0.07
     found = links(to_leaders.join(sketched("a"), "a").join(sketched("b"), "b").where(alike).select("a", "b"))
     groups = saved(connected_components(found), "groups")
 
-    labelled = members.join(groups, "node", "left").select(
-        "at", "band", "node", F.coalesce("component", "node").alias("component"))
-    largest = (labelled.groupBy("band", "component").agg(F.count("*").alias("held"))
-               .groupBy("band").agg(F.max_by("component", "held").alias("largest"), F.count("*").alias("parts"))
-               .where("parts > 1").drop("parts"))
-    split = saved(labelled.join(largest, "band").join(classes.select("node", "n_shingles", "sketch", "parities", "bands"), "node"),
-                  "split-bands")
+    def split_bands(of: DataFrame) -> DataFrame:
+        """Members of the bands that still hold several components, with the largest of these."""
+        labelled = of.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        largest = (labelled.groupBy("band", "component").agg(F.count("*").alias("held"))
+                   .groupBy("band").agg(F.max_by("component", "held").alias("largest"), F.count("*").alias("parts"))
+                   .where("parts > 1").drop("parts"))
+        return labelled.join(largest, "band")
 
-    def member(side: str, *more: Column) -> DataFrame:
+    def member(side: str, *more: Column | str) -> DataFrame:
         return split.select("band", *more, *(F.col(c).alias(f"{side}_{name}") for c, name in (
             ("node", "node"), ("component", "component"), ("n_shingles", "size"), ("sketch", "sketch"),
             ("parities", "parities"), ("bands", "bands"))))
 
-    strays = member("a", F.col("at"), F.col("largest")).where("a_component != largest").drop("largest")
+    pair = F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")
+    apart = F.col("a_component") != F.col("b_component")
+    split = saved(split_bands(members).join(
+        classes.select("node", "n_shingles", "sketch", "parities", "bands"), "node"), "split-bands")
+
+    # Leaders of every band: the first of each bucket, in an order of the band's own.
+    bucket = F.pmod("node", F.lit(LEADERS))
+    chosen = (split.groupBy("band", bucket.alias("bucket")).agg(F.min(F.col("node").bitwiseXOR(F.col("band"))).alias("least"))
+              .select("band", F.col("least").bitwiseXOR(F.col("band")).alias("a_node")))
+    more = links(member("a").join(chosen, ["band", "a_node"]).join(member("b"), "band").where(apart & alike)
+                 .select(*pair).distinct())
+    if not more.isEmpty():
+        groups = saved(merged_components(groups, more), "groups")
+        split = saved(split_bands(split.drop("component", "largest")), "split-bands")
+
+    strays = member("a", "at", "largest").where("a_component != largest").drop("largest")
     others = member("b", (F.col("component") == F.col("largest")).alias("b_largest"))
     # A pair that shares several bands is taken in the first of them.
     first_shared = F.coalesce(*(F.when(F.col("a_bands")[i] == F.col("b_bands")[i], F.lit(i)) for i in range(BANDS)))
-    across = (strays.join(others, (strays.band == others.band) & (F.col("a_component") != F.col("b_component"))
-                          & (F.col("b_largest") | (F.col("a_node") < F.col("b_node"))) & alike
-                          & (first_shared == F.col("at")))
-              .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")))
-    more = links(across)
+    more = links(strays.join(others, (strays.band == others.band) & apart & alike & (first_shared == F.col("at"))
+                             & (F.col("b_largest") | (F.col("a_node") < F.col("b_node")))).select(*pair))
     if not more.isEmpty():
-        groups = connected_components(found.unionAll(more))
+        groups = merged_components(groups, more)
 
     labelled_rows = rows.join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
+        "doc_id", "n_shingles", "text_key", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
     smallest = labelled_rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return labelled_rows.join(smallest, "group", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
+        "text_key", F.coalesce("group", "text_key").alias("group_key")
+    ).select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+             "text_key", "group_key")
