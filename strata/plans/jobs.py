@@ -20,7 +20,7 @@ from ..operators.normalize import normalize
 from ..sources import readers
 from ..sources.layers import Lakehouse
 from ..sources.readers import read_contract_source
-from . import gold, incremental, layout, profiling, reports, stages
+from . import gold, incremental, layout, profiling, reports, sql_reports, stages
 from .shop import LINEAGE, SILVER_COLUMNS, ShopRun
 
 DATASETS = ["customers", "products", "orders", "order_items", "payments"]
@@ -94,6 +94,16 @@ def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.frame(rows, "table_name string, row_count bigint")
 
 
+def gold_sql_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the headline reports as SQL over the gold tables, which the caller can
+    then query by name; one row per result row, with its position and values as text."""
+    run = ShopRun(spark, source_dir, "sql-reports")
+    run.gold()
+    stages.expose_gold(spark, run.lake)
+    return sql_reports.run_sql_reports(run.spark, run.lake, {
+        "revenue_by_month": sql_reports.REVENUE_BY_MONTH, "top_customers": sql_reports.TOP_CUSTOMERS})
+
+
 def _gold_table_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         run = ShopRun(spark, source_dir, table)

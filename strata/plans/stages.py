@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from ..contracts import ContractError, DatasetContract, Registry
-from ..functions.text import parse_timestamp
+from ..functions.text import cast_value
 from ..operators.normalize import normalize
 from ..operators.upsert import upsert_by_key
 from ..operators.validate import METRIC_NAMES, TAGS_COL, failed_rule, metric_columns, tag_rows
@@ -59,14 +59,17 @@ def add_lineage(df: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
 
 def mark_of(frame: DataFrame, contract: DatasetContract) -> tuple[Column, str | None]:
     """The largest value of the contract's incremental column in a load, and its
-    type.  Text is read as a time; numbers stay numbers."""
+    type.  Text is read as the type that the contract casts it to, or as a time."""
     name = contract.incremental_column if contract.incremental else None
     if name is None or name not in frame.columns:
         return F.lit(None).cast("timestamp"), None
-    kind = frame.schema[name].dataType
+    value, kind = F.col(name), frame.schema[name].dataType
+    if isinstance(kind, StringType):
+        value = cast_value(value, kind, contract.casts.get(name, "timestamp"), contract.fractions)
+        kind = frame.select(value.alias(name)).schema[name].dataType
     if isinstance(kind, NumericType):
-        return F.max(name), kind.simpleString()
-    return F.max(parse_timestamp(name) if isinstance(kind, StringType) else F.col(name).cast("timestamp")), "timestamp"
+        return F.max(value), kind.simpleString()
+    return F.max(value.try_cast("timestamp")), "timestamp"
 
 
 def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
