@@ -1,7 +1,7 @@
 """Structured Streaming over landed change batches.
 
-Change batches land as Parquet files in a folder, in batch order.  Streams read
-the folder file by file.  Where a batch only counts as a whole (upserts,
+Change batches land as Parquet files in a folder, in batch order.  Streams take
+many files at once, as every micro-batch rewrites the state that it keeps.  Where a batch only counts as a whole (upserts,
 validation, watermarks), its first file brings in all its files, which must
 have landed by then, and the later ones change nothing.  Streams run until the folder is drained
 (``availableNow``).  Progress lives in the stream checkpoint; writes made by
@@ -22,7 +22,7 @@ from ..contracts import DatasetContract
 from ..functions.text import parse_decimal, parse_timestamp, trim_spaces
 from ..operators.normalize import normalize
 from ..operators.validate import TAGS_COL, failed_rule, tag_rows
-from ..plans.stages import load_bronze_frame
+from ..plans.stages import load_bronze_frame, merge_waiting
 from ..sources.layers import Lakehouse
 from ..sources.readers import ORDER_COL, record_order
 
@@ -30,7 +30,7 @@ BATCH_COL = "batch_id"
 
 
 def change_stream(spark: SparkSession, landing: str, schema: StructType,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  files_per_trigger: int = 1000) -> DataFrame:
     """Stream of landed change rows with source file and record order."""
     return _with_order(spark.readStream.schema(schema)
                        .option("maxFilesPerTrigger", files_per_trigger)
@@ -78,9 +78,10 @@ def stream_upserts(spark: SparkSession, lake: Lakehouse, contract: DatasetContra
             if b < last:
                 raise RuntimeError(f"batch {b} arrived after batch {last}")
             frame = landed(df.sparkSession, landing, schema, [b]).drop(BATCH_COL)
-            load_bronze_frame(df.sparkSession, lake, contract, frame, b, run_id, run_time)
+            load_bronze_frame(df.sparkSession, lake, contract, frame, b, run_id, run_time, merge=False)
             last = b
     _run(change_stream(spark, landing, schema), checkpoint, handle)
+    merge_waiting(spark, lake, contract, run_id)
 
 
 # ---- latest order state and monthly revenue -----------------------------------
