@@ -106,7 +106,7 @@ def load_bronze_frame(spark: SparkSession, lake: Lakehouse, contract: DatasetCon
         obs = Observation(f"bronze_{contract.name}_{load_id}_{uuid.uuid4().hex[:6]}")
         if split:
             parted = batch.withColumn(PART_COL, part_of(contract.primary_key, contract.parts))
-            parted.observe(obs, *measures).hint("rebalance", PART_COL).write.partitionBy(PART_COL).parquet(path)
+            parted.observe(obs, *measures).write.partitionBy(PART_COL).parquet(path)
             paths = list(lake.written_parts(spark, path, batch.schema).values())
         else:
             spread(batch, spark).observe(obs, *measures).write.parquet(path)
@@ -211,9 +211,10 @@ def validated_frame(bronze: DataFrame, contract: DatasetContract, run_id: str,
     """Normalised bronze rows tagged and labelled valid or quarantined.
 
     Quarantined rows carry ``failed_rule``, the validation time and this run's
-    id; valid rows keep the bronze lineage.
+    id; valid rows keep the bronze lineage.  The record order has served its purpose
+    once duplicates are found, so it is neither shuffled with the rows nor kept.
     """
-    tagged = tag_rows(normalize(bronze, contract), contract)
+    tagged = tag_rows(normalize(bronze, contract), contract).drop(ORDER_COL)
     return with_outcome(tagged, run_id, run_time)
 
 

@@ -46,3 +46,11 @@ def test_report_filters_reach_the_scan(run):
     orders = run.lake.silver(run.spark, "orders")
     plan = orders._jdf.queryExecution().sparkPlan().toString()
     assert "PartitionFilters: [isnotnull(outcome" in plan
+
+
+def test_record_order_is_not_carried_into_silver(spark):
+    from strata.plans.shop import ShopRun
+    from tests.conftest import data_dir
+    run = ShopRun(spark, data_dir("sf0.001"), "silver-columns")
+    run.silver(["products"])
+    assert "_record_order" not in run.lake.silver(run.spark, "products").columns
