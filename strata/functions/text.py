@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, Stri
 SPACE = " "
 
 # Accepted text shapes, up to the very end: $ would let a final line break pass.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"
+TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"
 FRACTION_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 DECIMAL_TEXT = r"^-?\d+(\.\d+)?\z"
 INTEGER_TEXT = r"^[+-]?\d+\z"
@@ -42,11 +42,7 @@ def parse_timestamp(c: Column | str, fractions: bool = False) -> Column:
     timestamp; impossible dates and any other text give NULL.  With ``fractions``,
     a fraction of a second may follow, of which six digits count."""
     text = trim_spaces(c)
-    if fractions:
-        return F.when(text.rlike(FRACTION_TEXT), text.try_cast(TimestampType()))
-    return F.when(
-        text.rlike(TIMESTAMP_TEXT),
-        F.try_to_timestamp(F.translate(text, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(text.rlike(FRACTION_TEXT if fractions else TIMESTAMP_TEXT), text.try_cast(TimestampType()))
 
 
 def parse_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Column:

@@ -9,7 +9,9 @@ The first row of a key is found with a grouped minimum of the record order
 joined back on the key (NULL keys form one group), not a window: the
 aggregate is combined map-side and the join lets adaptive execution split a
 key that holds a large share of the rows, where a window would put the whole
-key in one task.
+key in one task.  Whoever knows the repeated keys already (``repeated_keys``)
+passes them: rows of all other keys are firsts, so few keys are joined and no
+row is shuffled.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def with_sequence(df: DataFrame, order_col: str = ORDER_COL, seq: str = "_seq",
     o = F.col(order_col)
     files = df.groupBy(o["load"].alias("_l"), o["file"].alias("_f")).agg((F.max(o["row"]) + 1).alias("_rows"))
     few = files.limit(most_files + 1).collect()
-    if len(few) <= 1:
+    if not few:
         return df.withColumn(seq, o["row"])
     if len(few) <= most_files:
         few.sort(key=lambda r: ((r["_l"] is not None, r["_l"] or 0), r["_f"].encode()))
@@ -65,20 +67,35 @@ def with_sequence(df: DataFrame, order_col: str = ORDER_COL, seq: str = "_seq",
     return joined.withColumn(seq, F.col("_start") + o["row"]).drop("_l", "_f", "_start")
 
 
-def first_row_flags(df: DataFrame, key: tuple[str, ...], order_col: str = ORDER_COL,
-                    flag: str = "_is_first") -> DataFrame:
-    """Add a boolean: is this the first row of its key (NULL-safe) by ``order_col``."""
-    # NULL-safe key columns: grouping and joining on the same two expressions
-    # per key column lets the aggregate's partitioning serve the join.
+def _with_null_safe_key(df: DataFrame, key: tuple[str, ...], order_col: str) -> tuple[DataFrame, list[str]]:
+    """Rows with their sequence and NULL-safe key columns, and the names of these:
+    grouping and joining on the same two expressions per key column lets the
+    aggregate's partitioning serve the join."""
     null_safe = []
     for i, k in enumerate(key):
         null_safe += [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_kv{i}"),
                       F.col(k).isNull().alias(f"_kn{i}")]
     names = [n for i in range(len(key)) for n in (f"_kv{i}", f"_kn{i}")]
-    seqd = with_sequence(df, order_col).select("*", *null_safe)
-    firsts = seqd.groupBy(*names).agg(F.min("_seq").alias("_first_seq"))
-    return (seqd.join(firsts, names, "inner")
-            .withColumn(flag, F.col("_seq") == F.col("_first_seq"))
+    return with_sequence(df, order_col).select("*", *null_safe), names
+
+
+def repeated_keys(df: DataFrame, key: tuple[str, ...], order_col: str = ORDER_COL) -> DataFrame:
+    """The keys that several rows hold, each with the sequence of its first row."""
+    seqd, names = _with_null_safe_key(df, key, order_col)
+    return seqd.groupBy(*names).agg(F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > 1).drop("_rows")
+
+
+def first_row_flags(df: DataFrame, key: tuple[str, ...], order_col: str = ORDER_COL,
+                    flag: str = "_is_first", repeated: DataFrame | None = None) -> DataFrame:
+    """Add a boolean: is this the first row of its key (NULL-safe) by ``order_col``.
+    ``repeated`` are the ``repeated_keys`` of the same rows, if they are known."""
+    seqd, names = _with_null_safe_key(df, key, order_col)
+    if repeated is None:
+        joined = seqd.join(seqd.groupBy(*names).agg(F.min("_seq").alias("_first_seq")), names, "inner")
+    else:
+        joined = seqd.join(repeated, names, "left")
+    return (joined.withColumn(flag, F.coalesce(F.col("_seq") == F.col("_first_seq"), F.lit(True)))
             .drop("_first_seq", "_seq", *names))
 
 
@@ -95,21 +112,28 @@ def rule_failure(df: DataFrame, rule: QualityRule) -> Column:
     return F.coalesce(failing, F.lit(False))
 
 
-def tag_rows(df: DataFrame, contract: DatasetContract, order_col: str = ORDER_COL) -> DataFrame:
-    """Add ``_tags``, the ordered list of checks the row fails."""
+def tag_rows(df: DataFrame, contract: DatasetContract, order_col: str = ORDER_COL,
+             repeated: DataFrame | None = None) -> DataFrame:
+    """Add ``_tags``, the ordered list of checks the row fails.  ``repeated`` are
+    the rows' ``repeated_keys``, if they are known."""
     check_columns(df, contract)
     tagged = df
-    checks: list[Column] = []
+    checks: list[tuple[Column, str]] = []
     for c in contract.required_columns:
-        checks.append(F.when(is_blank(c), F.lit(f"required_value:{c}")))
+        checks.append((is_blank(c), f"required_value:{c}"))
     for c in contract.primary_key:
-        checks.append(F.when(is_blank(c), F.lit(f"primary_key_null:{c}")))
+        checks.append((is_blank(c), f"primary_key_null:{c}"))
     if contract.primary_key:
-        tagged = first_row_flags(tagged, contract.primary_key, order_col)
-        checks.append(F.when(~F.col("_is_first"), F.lit(DUPLICATE_TAG)))
+        tagged = first_row_flags(tagged, contract.primary_key, order_col, repeated=repeated)
+        checks.append((~F.col("_is_first"), DUPLICATE_TAG))
     for rule in contract.quality_rules:
-        checks.append(F.when(rule_failure(df, rule), F.lit(f"business_rule:{rule.name}")))
-    tags = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+        checks.append((rule_failure(df, rule), f"business_rule:{rule.name}"))
+    tags = F.array().cast("array<string>")
+    if checks:
+        # Most rows fail nothing, so the list is only put together for those that do.
+        fails = reduce(lambda a, b: a | b, [failed for failed, _ in checks])
+        tags = F.when(fails, F.array_compact(F.array(*[F.when(failed, F.lit(tag)) for failed, tag in checks]))) \
+            .otherwise(tags)
     tagged = tagged.withColumn(TAGS_COL, tags)
     return tagged.drop("_is_first") if contract.primary_key else tagged
 
@@ -119,8 +143,8 @@ def failed_rule(tags: Column | str = TAGS_COL) -> Column:
 
 
 def _has_prefix(prefixes: tuple[str, ...]) -> Column:
-    return F.exists(TAGS_COL, lambda t: reduce(lambda a, b: a | b,
-                                               [t.startswith(p) for p in prefixes]))
+    return (F.size(TAGS_COL) > 0) & F.exists(TAGS_COL, lambda t: reduce(lambda a, b: a | b,
+                                                                        [t.startswith(p) for p in prefixes]))
 
 
 # The six quality counts of one validation, as aggregate expressions over the

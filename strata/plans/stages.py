@@ -21,7 +21,7 @@ from ..contracts import ContractError, DatasetContract, Registry
 from ..functions.text import cast_value
 from ..operators.normalize import normalize
 from ..operators.upsert import upsert_by_key
-from ..operators.validate import METRIC_NAMES, TAGS_COL, failed_rule, metric_columns, tag_rows
+from ..operators.validate import METRIC_NAMES, TAGS_COL, failed_rule, metric_columns, repeated_keys, tag_rows
 from ..session import in_parallel, job_session
 from ..sources.layers import LOADED, MERGED, OUTCOME_COL, PART_COL, QUARANTINED, STEP_COL, VALID, Lakehouse, \
     Version, part_in, part_of
@@ -33,6 +33,9 @@ STAGES = ("bronze", "silver", "gold")
 # So many folders of waiting rows are merged even if more loads follow at once.
 MOST_WAITING = 400
 
+# So many repeated keys are sent to every executor, which saves shuffling the rows.
+MOST_REPEATED = 1_000_000
+
 
 def new_run_id() -> str:
     return f"run-{uuid.uuid4().hex[:12]}"
@@ -207,14 +210,14 @@ def run_bronze(spark: SparkSession, lake: Lakehouse, registry: Registry, run_id:
 
 
 def validated_frame(bronze: DataFrame, contract: DatasetContract, run_id: str,
-                    run_time: datetime) -> DataFrame:
+                    run_time: datetime, repeated: DataFrame | None = None) -> DataFrame:
     """Normalised bronze rows tagged and labelled valid or quarantined.
 
     Quarantined rows carry ``failed_rule``, the validation time and this run's
     id; valid rows keep the bronze lineage.  The record order has served its purpose
     once duplicates are found, so it is neither shuffled with the rows nor kept.
     """
-    tagged = tag_rows(normalize(bronze, contract), contract).drop(ORDER_COL)
+    tagged = tag_rows(normalize(bronze, contract), contract, repeated=repeated).drop(ORDER_COL)
     return with_outcome(tagged, run_id, run_time)
 
 
@@ -249,9 +252,25 @@ def silver_at(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
 def refine(spark: SparkSession, lake: Lakehouse, contract: DatasetContract, run_id: str,
            run_time: datetime, bronze: DataFrame | None = None) -> dict[str, int]:
     """Silver refine of one dataset: one pass writes silver and quarantine (the
-    two partitions of the validated table) and returns the six quality counts."""
+    two partitions of the validated table) and returns the six quality counts.
+
+    Repeated keys are found first, from the keys alone.  They are few, so the rows
+    are then validated where they are read."""
     source = bronze if bronze is not None else lake.bronze(spark, contract.name)
-    labelled = validated_frame(source, contract, run_id, run_time)
+    if not contract.primary_key:
+        return write_validated(spark, lake, contract, validated_frame(source, contract, run_id, run_time))
+    repeated = repeated_keys(normalize(source, contract), contract.primary_key).persist()
+    try:
+        few = repeated.count() <= MOST_REPEATED
+        return write_validated(spark, lake, contract, validated_frame(
+            source, contract, run_id, run_time, F.broadcast(repeated) if few else repeated))
+    finally:
+        repeated.unpersist()
+
+
+def write_validated(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
+                    labelled: DataFrame) -> dict[str, int]:
+    """Write labelled rows as silver and quarantine; returns the six quality counts."""
     obs = Observation(f"quality_{contract.name}_{uuid.uuid4().hex[:6]}")
     observed = labelled.observe(obs, *metric_columns()).drop(TAGS_COL)
     path = lake.validated_path(contract.name)
@@ -273,7 +292,7 @@ def run_silver(spark: SparkSession, lake: Lakehouse, registry: Registry, run_id:
     # anything is written (planning the validation resolves all columns).
     inputs = {c.name: lake.bronze(spark, c.name) for c in contracts}
     for c in contracts:
-        validated_frame(inputs[c.name], c, run_id, run_time).schema
+        validated_frame(inputs[c.name].limit(0), c, run_id, run_time).schema
     results = in_parallel([
         (lambda c=c: refine(spark, lake, c, run_id, run_time, inputs[c.name]))
         for c in contracts])

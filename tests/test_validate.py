@@ -131,3 +131,24 @@ def test_first_row_follows_load_then_file_then_row(spark):
     first = first_row_flags(later.unionByName(earlier), ("id",)).where("_is_first") \
         .select("id", "v").collect()
     assert sorted(tuple(r) for r in first) == [("j", "a2"), ("k", "z1"), ("x", "z0")]
+
+
+def test_rows_are_not_shuffled_once_repeated_keys_are_known(spark):
+    from strata.operators.validate import repeated_keys
+    df = ordered_frame(spark, [("a", "x", 1), ("b", "x", 2), ("a", "y", -1), (None, "x", 4), (None, "x", 5), ("", "x", 6)],
+                       "id string, name string, n int")
+    contract = DatasetContract(name="people", required_columns=("name",), primary_key=("id",),
+                               quality_rules=(QualityRule("positive", "n", "greater_than", 0),))
+    repeated = repeated_keys(df, ("id",)).persist()
+    assert repeated.count() == 2
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = tag_rows(df, contract, repeated=F.broadcast(repeated))
+        assert "SortMergeJoin" not in tagged._jdf.queryExecution().executedPlan().toString()
+        want = {r["n"]: r[TAGS_COL] for r in tag_rows(df, contract).collect()}
+        assert {r["n"]: r[TAGS_COL] for r in tagged.collect()} == want
+        assert want[-1] == ["duplicate_primary_key", "business_rule:positive"] and want[1] == want[2] == []
+        assert want[5] == ["primary_key_null:id", "duplicate_primary_key"] and want[6] == ["primary_key_null:id"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        repeated.unpersist()
