@@ -3,12 +3,17 @@ aggregation (not sort-based) for the first-row check."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.normalize import normalize
+from strata.operators.upsert import upsert_by_key
 from strata.operators.validate import tag_rows
 from strata.plans import jobs, reports
 from strata.plans.shop import ShopRun
+from strata.session import job_session
 
 
 def plan_of(df) -> str:
@@ -54,3 +59,15 @@ def test_record_order_is_not_carried_into_silver(spark):
     run = ShopRun(spark, data_dir("sf0.001"), "silver-columns")
     run.silver(["products"])
     assert "_record_order" not in run.lake.silver(run.spark, "products").columns
+
+
+def test_large_change_batches_are_hashed_not_sorted(spark):
+    session = job_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored, batch = (session.range(a, b).select(F.col("id").cast("string").alias("k"), F.lit(v).alias("v"))
+                     for a, b, v in ((0, 2000, "old"), (1900, 2100, "new")))
+    merged = upsert_by_key(stored, batch, ["k"])
+    assert sorted(r["v"] for r in merged.collect()) == ["new"] * 200 + ["old"] * 1900
+    final = plan_of(merged).split("== Initial Plan ==")[0]
+    kinds = dict(re.findall(r"(\w+Join) .*(LeftOuter|LeftSemi)", final))  # the joins that read stored rows
+    assert set(kinds) == {"ShuffledHashJoin"}
