@@ -244,8 +244,17 @@ def with_outcome(tagged: DataFrame, run_id: str, run_time: datetime) -> DataFram
 def silver_at(spark: SparkSession, lake: Lakehouse, contract: DatasetContract,
               load_id: int | None = None) -> DataFrame:
     """The silver rows that bronze gives now, or gave right after a load, as a
-    plan: nothing is written."""
-    tagged = tag_rows(normalize(lake.bronze(spark, contract.name, load_id), contract), contract)
+    plan: only the repeated keys are written, so that no row is shuffled to find them."""
+    rows = normalize(lake.bronze(spark, contract.name, load_id), contract)
+    repeated = None
+    if contract.primary_key:
+        path = lake.path("repeated_keys", f"{contract.name}-{uuid.uuid4().hex[:8]}")
+        found = repeated_keys(rows, contract.primary_key)
+        found.write.parquet(path)
+        repeated = spark.read.schema(found.schema).parquet(path)
+        if repeated.count() <= MOST_REPEATED:
+            repeated = F.broadcast(repeated)
+    tagged = tag_rows(rows, contract, repeated=repeated)
     return tagged.where(F.size(TAGS_COL) == 0).drop(TAGS_COL)
 
 

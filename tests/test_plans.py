@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators.normalize import normalize
 from strata.operators.upsert import upsert_by_key
 from strata.operators.validate import tag_rows
-from strata.plans import jobs, reports
+from strata.plans import jobs, reports, stages
 from strata.plans.shop import ShopRun
 from strata.session import job_session
 
@@ -71,3 +71,10 @@ def test_large_change_batches_are_hashed_not_sorted(spark):
     final = plan_of(merged).split("== Initial Plan ==")[0]
     kinds = dict(re.findall(r"(\w+Join) .*(LeftOuter|LeftSemi)", final))  # the joins that read stored rows
     assert set(kinds) == {"ShuffledHashJoin"}
+
+
+def test_silver_of_a_load_is_planned_without_shuffling_rows(run):
+    for dataset in ("customers", "order_items"):
+        silver = stages.silver_at(run.spark, run.lake, run.registry.get(dataset))
+        assert "Exchange hashpartitioning" not in plan_of(silver)
+        assert silver.count() == run.silver_table(dataset).count()
