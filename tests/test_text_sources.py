@@ -54,8 +54,14 @@ def test_a_dataset_brings_its_own_columns(spark, tmp_path):
     assert [tuple(r) for r in run.lake.silver(run.spark, "customers").select("id", "seen").collect()] == [(1, "x")]
 
 
-def test_validation_never_shuffles_rows_by_file(spark, small):
-    run = ShopRun(spark, small, "no-file-shuffle")
+def test_validation_never_shuffles_rows_by_file(spark, tmp_path):
+    # The customer is made up for the test.
+    columns = ("customer_id", "first_name", "last_name", "email", "city", "state", "country", "signup_date",
+               "updated_at")
+    path = str(tmp_path / "customers")
+    spark.createDataFrame([("C1", *["x"] * 8)], ", ".join(f"{c} string" for c in columns)).write.parquet(path)
+    run = ShopRun(spark, str(tmp_path), "no-file-shuffle")
+    run.registry = run.registry.replace(run.registry.get("customers").with_source(path, "parquet"))
     run.bronze(["customers"])
     run.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     tagged = tag_rows(run.lake.bronze(run.spark, "customers"), run.registry.get("customers"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.upsert import upsert_by_key
+from strata.operators.upsert import split_by_keys, upsert_by_key
 from tests.helpers import ordered_frame
 
 SCHEMA = "k string, v string, updated_at string"
@@ -106,3 +106,15 @@ def test_batches_upserted_at_once_equal_one_after_another(spark):
     got = upsert_by_key(stored, numbered, ["k"], step="n")
     assert got.columns == want.columns
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_large_batches_leave_most_stored_rows_where_they_are(spark):
+    stored = ordered_frame(spark, [(f"k{n}", "old", None) for n in range(2000)] + [(None, "loose", None)], SCHEMA)
+    batch = ordered_frame(spark, [(f"k{n}", "new", None) for n in range(1900, 2100)] + [(None, "more", None)],
+                          SCHEMA, load=1)
+    shared, untouched = split_by_keys(stored, batch, ["k"], few=0)
+    assert shared.where("v = 'old' AND int(substr(k, 2)) >= 1900").count() == 100
+    assert untouched.count() > 1500 and shared.count() + untouched.count() == 2001
+    got, want = (upsert_by_key(stored, batch, ["k"], few=few) for few in (0, 1000))
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
